@@ -23,7 +23,7 @@ from corpusflow.functions.text import (
 )
 from corpusflow.operators.counting import count_by, top_k_per_group, with_global_position
 from corpusflow.session import table
-from corpusflow.sources.stopwords import load_stopwords, stopword_set
+from corpusflow.sources import stopwords as stoplists
 
 
 def articles(spark: SparkSession, base: str) -> DataFrame:
@@ -158,7 +158,7 @@ def english_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def default_stopwords(spark: SparkSession, base: str, list_name: str = "default") -> list[str]:
-    return load_stopwords(table(spark, base, "stopword_lists"), list_name)
+    return stoplists.load_stopwords(table(spark, base, "stopword_lists"), list_name)
 
 
 def article_tokens(spark: SparkSession, base: str) -> DataFrame:
@@ -213,6 +213,6 @@ def bigram_top_partners(spark: SparkSession, base: str, k: int = 3) -> DataFrame
     return top.select("word", "rank", "partner", "n")
 
 
-def stopword_entries(spark: SparkSession, base: str) -> DataFrame:
+def stopword_set(spark: SparkSession, base: str) -> DataFrame:
     """One row per stop list and distinct entry, as written."""
-    return stopword_set(table(spark, base, "stopword_lists"))
+    return stoplists.stopword_set(table(spark, base, "stopword_lists"))
