@@ -6,6 +6,8 @@ generation or, for the array lambdas, inside the JVM.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -64,19 +66,46 @@ def normalize_text(text: Column) -> Column:
     return F.translate(F.lower(text), marks, " " * len(marks))
 
 
+def _trie_pattern(words: list[str]) -> str:
+    """An alternation of ``words`` shaped as a trie, so a failed match costs one branch per letter."""
+    trie: dict = {}
+    for w in words:
+        node = trie
+        for ch in w:
+            node = node.setdefault(ch, {})
+        node[""] = {}
+
+    def emit(node: dict) -> str:
+        ends = "" in node
+        branches = [re.escape(ch) + emit(child) for ch, child in sorted(node.items()) if ch != ""]
+        if not branches:
+            return ""
+        body = branches[0] if len(branches) == 1 else "(?:" + "|".join(branches) + ")"
+        return f"(?:{body})?" if ends else body
+
+    return emit(trie)
+
+
+def stopword_pattern(stopwords: list[str]) -> str:
+    """A pattern that cuts a text into runs and captures every run except stop-word runs.
+
+    At each position it takes, in order: a run of non-word characters (group 1, kept),
+    a stop word that is a whole word run (dropped), or any other word run (group 2,
+    kept). Matches are contiguous, so every character is seen exactly once.
+    """
+    stops = _trie_pattern(sorted(set(stopwords)))
+    return rf"([^\p{{L}}\p{{Nd}}]+)|(?:{stops})(?![\p{{L}}\p{{Nd}}\p{{Mn}}])|({WORD_RUN})"
+
+
 def remove_stopwords(text: Column, stopwords: list[str]) -> Column:
     """Delete each word run equal to a stop word; every other character stays.
 
-    The text is cut into word runs and other runs, the stop runs are filtered out with
-    a set lookup, and the rest is joined back. Non-word runs never start with a letter
-    or digit, so they can never equal a stop word that does.
+    One code-generated ``regexp_replace`` pass keeps the two capture groups of
+    :func:`stopword_pattern` and drops the stop-word runs.
     """
     if not stopwords:
         return text
-    runs = F.regexp_extract_all(text, F.lit(RUN_SPLIT), 0)
-    stops = [F.lit(w) for w in stopwords]
-    kept = F.filter(runs, lambda r: ~r.isin(*stops))
-    return F.array_join(kept, "")
+    return F.regexp_replace(text, stopword_pattern(stopwords), "$1$2")
 
 
 def space_tokens(text: Column) -> Column:
@@ -90,10 +119,11 @@ def clean_tokens(body: Column, stopwords: list[str]) -> Column:
 
 
 def adjacent_pairs(tokens: Column) -> Column:
-    """Each token paired with the next one, as an array of ``struct(hi, lo)`` in code-point order."""
+    """Each token next to the following one, as an array of ``struct(a, b)``."""
     k = F.greatest(F.size(tokens) - 1, F.lit(0))
-    return F.zip_with(
-        F.slice(tokens, 1, k),
-        F.slice(tokens, 2, k),
-        lambda a, b: F.struct(F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")),
-    )
+    return F.arrays_zip(F.slice(tokens, 1, k).alias("a"), F.slice(tokens, 2, k).alias("b"))
+
+
+def unordered(a: Column, b: Column, hi: str, lo: str) -> list[Column]:
+    """A pair as (greater, lesser) by code point."""
+    return [F.greatest(a, b).alias(hi), F.least(a, b).alias(lo)]

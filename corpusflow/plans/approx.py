@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.functions.text import language_label, letter_runs
-from corpusflow.plans.articles import articles, count_words
+from corpusflow.plans.articles import bodies, count_words
 from corpusflow.plans.ingest import rating_lines
 from corpusflow.plans.tags import monthly_tagged
 
@@ -23,7 +23,7 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct_words_by_language(spark: SparkSession, base: str) -> DataFrame:
     """Estimated number of distinct lower-cased body words per language label."""
-    a = articles(spark, base).select(language_label(F.col("language")).alias("label"), "body")
+    a = bodies(spark, base, "language").select(language_label(F.col("language")).alias("label"), "body")
     words = a.select("label", F.explode_outer(letter_runs(F.col("body"))).alias("_run"))
     return words.groupBy("label").agg(
         F.approx_count_distinct(F.lower("_run"), DISTINCT_RSD).cast("double").alias("distinct_words")
@@ -42,7 +42,7 @@ def approx_top_words(spark: SparkSession, base: str, share: float = 0.001) -> Da
     The counts are exact (partial aggregation already combines hot words map-side), so
     the result meets any error bound; the threshold is a scalar subquery on the total.
     """
-    counts = count_words(articles(spark, base), "body")
+    counts = count_words(bodies(spark, base), "body")
     total = counts.select(F.sum("n").cast("double")).scalar()
     return counts.where(F.col("n") >= F.lit(share) * total).select("word", F.col("n").cast("double").alias("n"))
 

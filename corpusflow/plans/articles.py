@@ -15,6 +15,7 @@ from corpusflow.functions.tags import year_month
 from corpusflow.functions.text import (
     adjacent_pairs,
     clean_tokens,
+    unordered,
     is_english,
     language_label,
     letter_runs,
@@ -22,6 +23,7 @@ from corpusflow.functions.text import (
     word_count,
 )
 from corpusflow.operators.counting import count_by, top_k_per_group, with_global_position
+from corpusflow.operators.partitioning import spread
 from corpusflow.session import table
 from corpusflow.sources import stopwords as stoplists
 
@@ -30,8 +32,16 @@ def articles(spark: SparkSession, base: str) -> DataFrame:
     return table(spark, base, "articles")
 
 
+def bodies(spark: SparkSession, base: str, *cols: str) -> DataFrame:
+    """Article rows with ``body`` and ``cols``, spread over all cores for text work."""
+    return spread(articles(spark, base).select(*cols, "body"))
+
+
 def documents(spark: SparkSession, base: str, *cols: str) -> DataFrame:
-    """One row per distinct (article_id, fetched_at); copies there are equal rows."""
+    """One row per distinct (article_id, fetched_at); copies there are equal rows.
+
+    The de-duplication shuffles by key, which also spreads the rows over all tasks.
+    """
     return articles(spark, base).select("article_id", "fetched_at", *cols).dropDuplicates(["article_id", "fetched_at"])
 
 
@@ -48,7 +58,7 @@ def count_words(df: DataFrame, text_col: str) -> DataFrame:
 
 def word_counts(spark: SparkSession, base: str) -> DataFrame:
     """Occurrences of every lower-cased word over all article bodies, copies counted again."""
-    return count_words(articles(spark, base), "body")
+    return count_words(bodies(spark, base), "body")
 
 
 def ranked_word_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -65,12 +75,12 @@ def word_counts_in_key_order(spark: SparkSession, base: str) -> DataFrame:
 
 def line_word_counts(spark: SparkSession, base: str) -> DataFrame:
     """Word counts over raw feed lines as they are, headers and broken lines included."""
-    return count_words(table(spark, base, "article_feed"), "line")
+    return count_words(spread(table(spark, base, "article_feed").select("line")), "line")
 
 
 def top_words_per_language(spark: SparkSession, base: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent body words of each language label."""
-    a = articles(spark, base).select(language_label(F.col("language")).alias("label"), "body")
+    a = bodies(spark, base, "language").select(language_label(F.col("language")).alias("label"), "body")
     counts = count_by(exploded_words(a, "body", "label"), ["label", "word"])
     top = top_k_per_group(counts, ["label"], [F.desc("n"), F.asc("word")], k)
     return top.select("label", "rank", "word", "n")
@@ -78,7 +88,9 @@ def top_words_per_language(spark: SparkSession, base: str, k: int = 20) -> DataF
 
 def word_document_frequency(spark: SparkSession, base: str) -> DataFrame:
     """Number of distinct articles whose body holds each word."""
-    a = articles(spark, base).select("article_id", F.array_distinct(F.transform(letter_runs(F.col("body")), F.lower)).alias("ws"))
+    a = bodies(spark, base, "article_id").select(
+        "article_id", F.array_distinct(F.transform(letter_runs(F.col("body")), F.lower)).alias("ws")
+    )
     pairs = a.select("article_id", F.explode("ws").alias("word")).distinct()
     return count_by(pairs, ["word"], name="df")
 
@@ -154,7 +166,7 @@ def normalized_article_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def english_rows(spark: SparkSession, base: str) -> DataFrame:
-    return articles(spark, base).where(is_english(F.col("language")))
+    return spread(articles(spark, base).where(is_english(F.col("language"))))
 
 
 def default_stopwords(spark: SparkSession, base: str, list_name: str = "default") -> list[str]:
@@ -171,7 +183,7 @@ def article_tokens(spark: SparkSession, base: str) -> DataFrame:
 def count_bigrams(rows: DataFrame, stopwords: list[str], body_col: str = "body") -> DataFrame:
     """``word_hi, word_lo, n``: unordered neighbouring token pairs over all rows."""
     pairs = rows.select(F.inline(adjacent_pairs(clean_tokens(F.col(body_col), stopwords))))
-    return count_by(pairs.select(F.col("hi").alias("word_hi"), F.col("lo").alias("word_lo")), ["word_hi", "word_lo"])
+    return count_by(pairs.select(*unordered(F.col("a"), F.col("b"), "word_hi", "word_lo")), ["word_hi", "word_lo"])
 
 
 def bigram_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -181,7 +193,7 @@ def bigram_counts(spark: SparkSession, base: str) -> DataFrame:
 
 def bigram_counts_any_language(spark: SparkSession, base: str) -> DataFrame:
     """Unordered neighbouring word pairs over all articles, whatever their language."""
-    return count_bigrams(articles(spark, base).select("body"), default_stopwords(spark, base))
+    return count_bigrams(bodies(spark, base), default_stopwords(spark, base))
 
 
 def ranked_bigram_counts(spark: SparkSession, base: str) -> DataFrame:
