@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.credits import CREDIT_FIELDS, strict_int, with_parsed_credit
 from corpusflow.functions.text import trim_controls
-from corpusflow.operators.scan import forward_fill
+from corpusflow.operators.scan import CHUNK_LINES, forward_fill
 
 # Preamble lengths of the two dump layouts.
 FILMOGRAPHY_PREAMBLE = 239
@@ -25,22 +25,25 @@ RATING_MIN_LENGTH = 33
 DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 
 
-def filmography_blocks(dump: DataFrame, skip: int = FILMOGRAPHY_PREAMBLE, file_col: str = "dump_file") -> DataFrame:
+def filmography_blocks(
+    dump: DataFrame, skip: int = FILMOGRAPHY_PREAMBLE, file_col: str = "dump_file", chunk_lines: int = CHUNK_LINES
+) -> DataFrame:
     """One row per block line with a non-empty credit: ``dump_file, block_line, line_no, actor, credit``.
 
     After the preamble, a block is a maximal run of non-blank lines (blank: empty after
     trimming characters up to U+0020). Its first line holds the actor before the first
-    tab and a credit after it; later lines hold one credit each.
+    tab and a credit after it; later lines hold one credit each. ``chunk_lines`` sets how
+    many lines one task fills at a time.
     """
     d = dump.where(F.col("line_no") > skip).select(
         F.col(file_col).alias("dump_file"), "line_no", "line", (trim_controls(F.col("line")) == "").alias("_blank")
     )
-    d = forward_fill(d, "dump_file", "line_no", F.when(F.col("_blank"), F.col("line_no")), "_last_blank")
+    d = forward_fill(d, "dump_file", "line_no", F.when(F.col("_blank"), F.col("line_no")), "_last_blank", chunk_lines)
     d = d.where(~F.col("_blank")).withColumn("block_line", F.coalesce("_last_blank", F.lit(skip)).cast("long") + 1)
     is_header = F.col("line_no") == F.col("block_line")
     has_tab = F.instr("line", "\t") > 0
     header_actor = trim_controls(F.substring_index("line", "\t", 1))
-    d = forward_fill(d, "dump_file", "line_no", F.when(is_header, header_actor), "actor")
+    d = forward_fill(d, "dump_file", "line_no", F.when(is_header, header_actor), "actor", chunk_lines)
     header_credit = F.when(has_tab, trim_controls(F.col("line").substr(F.instr("line", "\t") + 1, F.lit(1 << 30))))
     credit = F.when(is_header, F.coalesce(header_credit, F.lit(""))).otherwise(trim_controls(F.col("line")))
     out = d.select("dump_file", "block_line", "line_no", "actor", credit.alias("credit"))
@@ -68,14 +71,14 @@ def keep_first_credits(parsed: DataFrame, full_key: bool = False) -> DataFrame:
 
 
 def ingest_filmographies(
-    dump: DataFrame, skip: int = FILMOGRAPHY_PREAMBLE, full_key: bool = False
+    dump: DataFrame, skip: int = FILMOGRAPHY_PREAMBLE, full_key: bool = False, chunk_lines: int = CHUNK_LINES
 ) -> tuple[DataFrame, DataFrame]:
     """The de-duplicated typed credits table and the rejected credit lines.
 
     Credits with no parse are rejected with reason ``no_parse``; a block without a
     valid credit simply gives no row.
     """
-    parsed = with_parsed_credit(filmography_blocks(dump, skip), "credit")
+    parsed = with_parsed_credit(filmography_blocks(dump, skip, chunk_lines=chunk_lines), "credit")
     rejects = parsed.where(~F.col("parsed")).select(
         "dump_file", "line_no", "credit", F.lit("no_parse").alias("reason")
     )
