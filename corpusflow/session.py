@@ -56,6 +56,13 @@ def work_dir(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
+    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
+
+    The rows are cached while the checkpoint is written, so they are computed once.
+    """
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist()
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()

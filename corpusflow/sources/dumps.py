@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.credits import CREDIT_FIELDS, strict_int, with_parsed_credit
 from corpusflow.functions.text import trim_controls
-from corpusflow.operators.scan import CHUNK_LINES, forward_fill
+from corpusflow.operators.scan import CHUNK_LINES, label_runs
 
 # Preamble lengths of the two dump layouts.
 FILMOGRAPHY_PREAMBLE = 239
@@ -33,17 +33,15 @@ def filmography_blocks(
     After the preamble, a block is a maximal run of non-blank lines (blank: empty after
     trimming characters up to U+0020). Its first line holds the actor before the first
     tab and a credit after it; later lines hold one credit each. ``chunk_lines`` sets how
-    many lines one task fills at a time.
+    many consecutive lines one window task labels.
     """
-    d = dump.where(F.col("line_no") > skip).select(
-        F.col(file_col).alias("dump_file"), "line_no", "line", (trim_controls(F.col("line")) == "").alias("_blank")
-    )
-    d = forward_fill(d, "dump_file", "line_no", F.when(F.col("_blank"), F.col("line_no")), "_last_blank", chunk_lines)
-    d = d.where(~F.col("_blank")).withColumn("block_line", F.coalesce("_last_blank", F.lit(skip)).cast("long") + 1)
+    d = dump.where(F.col("line_no") > skip).select(F.col(file_col).alias("dump_file"), "line_no", "line")
+    blank = trim_controls(F.col("line")) == ""
+    header_actor = trim_controls(F.substring_index("line", "\t", 1))
+    d = label_runs(d, "dump_file", "line_no", blank, header_actor, skip, chunk_lines)
+    d = d.withColumnRenamed("run_start", "block_line").withColumnRenamed("run_head", "actor")
     is_header = F.col("line_no") == F.col("block_line")
     has_tab = F.instr("line", "\t") > 0
-    header_actor = trim_controls(F.substring_index("line", "\t", 1))
-    d = forward_fill(d, "dump_file", "line_no", F.when(is_header, header_actor), "actor", chunk_lines)
     header_credit = F.when(has_tab, trim_controls(F.col("line").substr(F.instr("line", "\t") + 1, F.lit(1 << 30))))
     credit = F.when(is_header, F.coalesce(header_credit, F.lit(""))).otherwise(trim_controls(F.col("line")))
     out = d.select("dump_file", "block_line", "line_no", "actor", credit.alias("credit"))
