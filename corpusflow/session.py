@@ -10,7 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "corpusflow") -> SparkSession:
-    """A session configured the way the jobs expect: AQE on, UTC, no UI."""
+    """A session configured the way the jobs expect: AQE on, UTC, no UI.
+
+    Streaming state lives in RocksDB, so per-key state (running counts, first copies of
+    lines) is kept on local disk with a bounded memory footprint and checkpointed
+    incrementally.
+    """
     return (
         SparkSession.builder.master(master)
         .appName(app)
@@ -19,6 +24,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
