@@ -7,7 +7,7 @@ word2vec. Tag suggestion is a centroid model written as joins and aggregations.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, StringIndexer, Word2Vec
@@ -34,22 +34,38 @@ def _word_docs(spark: SparkSession, base: str, *cols: str) -> DataFrame:
     return docs.withColumn("words", F.coalesce(lower_words(F.col("body")), F.array().cast("array<string>")))
 
 
+def labelled_word_docs(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct documents with ``words``, ``n_words`` and the compared ``label``."""
+    docs = _word_docs(spark, base, "language").withColumn("label", language_label(F.col("language")))
+    return docs.withColumn("n_words", word_count(F.col("body")))
+
+
+def fit_language_model(train: DataFrame) -> PipelineModel:
+    """Multinomial naive Bayes over hashed word counts, fitted on documents with one of the five labels."""
+    train = train.where(F.col("label").isin(*LANGUAGES) & (F.col("n_words") > 0))
+    indexer = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc")
+    tf = HashingTF(inputCol="words", outputCol="features", numFeatures=HASH_FEATURES)
+    nb = NaiveBayes(featuresCol="features", labelCol="y", modelType="multinomial", smoothing=0.5)
+    return Pipeline(stages=[indexer, tf, nb]).fit(train)
+
+
+def predict_languages(model: PipelineModel, docs: DataFrame) -> DataFrame:
+    """``article_id, fetched_at, language`` for the documents of at least 20 words; uses ``words`` only."""
+    labels = model.stages[0].labels
+    tf, nb = model.stages[1], model.stages[2]
+    scored = nb.transform(tf.transform(docs.where(F.col("n_words") >= MIN_WORDS)))
+    named = IndexToString(inputCol="prediction", outputCol="_language", labels=labels).transform(scored)
+    return named.select("article_id", "fetched_at", F.col("_language").alias("language"))
+
+
 def language_identification(spark: SparkSession, base: str) -> DataFrame:
     """Each document of at least 20 words with a language learned from labelled documents.
 
     A multinomial naive Bayes model over hashed word counts is trained on documents whose
     label is one of the five languages; the prediction depends on the body alone.
     """
-    docs = _word_docs(spark, base, "language").withColumn("label", language_label(F.col("language")))
-    docs = docs.withColumn("n_words", word_count(F.col("body")))
-    train = docs.where(F.col("label").isin(*LANGUAGES) & (F.col("n_words") > 0))
-    indexer = StringIndexer(inputCol="label", outputCol="y", stringOrderType="alphabetAsc").fit(train)
-    tf = HashingTF(inputCol="words", outputCol="features", numFeatures=HASH_FEATURES)
-    nb = NaiveBayes(featuresCol="features", labelCol="y", modelType="multinomial", smoothing=0.5)
-    model = nb.fit(tf.transform(indexer.transform(train)))
-    scored = model.transform(tf.transform(docs.where(F.col("n_words") >= MIN_WORDS)))
-    named = IndexToString(inputCol="prediction", outputCol="language_out", labels=indexer.labels).transform(scored)
-    return named.select("article_id", "fetched_at", F.col("language_out").alias("language"))
+    docs = labelled_word_docs(spark, base)
+    return predict_languages(fit_language_model(docs), docs)
 
 
 def topic_clusters(spark: SparkSession, base: str, k: int = 8, seed: int = 7) -> DataFrame:
@@ -72,33 +88,60 @@ def word_embeddings(spark: SparkSession, base: str, size: int = 32, min_count: i
     return vectors.select("word", vector_to_array("vector").alias("vector"))
 
 
-def tag_suggestion(spark: SparkSession, base: str, k: int = 3, terms_per_doc: int = 30) -> DataFrame:
-    """Up to ``k`` suggested tags per document, from tag centroids of tf-idf words.
-
-    Every real tag gets a profile: the summed, length-normalised tf-idf weights of the
-    top words of the documents carrying it. A document scores each tag by the dot product
-    of its own top words with the tag's profile; the best ``k`` tags are suggested, the
-    tags it already carries included. Only each document's ``terms_per_doc`` strongest
-    words take part, which keeps very common words out of the join.
-    """
-    docs = documents(spark, base, "body", "keywords", "categories")
+def _term_counts(docs: DataFrame) -> DataFrame:
+    """``article_id, fetched_at, word, tf``: occurrences of each word in each document."""
     words = docs.select("article_id", "fetched_at", F.explode(lower_words(F.col("body"))).alias("word"))
-    tf = count_by(words, ["article_id", "fetched_at", "word"], name="tf")
-    df_ = count_by(tf, ["word"], name="df")
-    n_docs = docs.select(F.count(F.lit(1)).cast("double")).scalar()
-    weighted = tf.join(df_, "word").withColumn("w", F.col("tf") * F.ln(n_docs / F.col("df")))
+    return count_by(words, ["article_id", "fetched_at", "word"], name="tf")
+
+
+def _top_unit_terms(tf: DataFrame, df_: DataFrame, n_docs: float, terms_per_doc: int) -> DataFrame:
+    """Each document's ``terms_per_doc`` strongest tf-idf words, weights scaled to unit length."""
+    weighted = tf.join(df_, "word").withColumn("w", F.col("tf") * F.ln(F.lit(n_docs) / F.col("df")))
     weighted = weighted.where(F.col("w") > 0)
     top_terms = top_k_per_group(weighted, ["article_id", "fetched_at"], [F.desc("w"), F.asc("word")], terms_per_doc, "_r")
     norms = top_terms.groupBy("article_id", "fetched_at").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("_norm"))
-    unit = top_terms.join(norms, ["article_id", "fetched_at"]).select(
+    return top_terms.join(norms, ["article_id", "fetched_at"]).select(
         "article_id", "fetched_at", "word", (F.col("w") / F.col("_norm")).alias("w")
     )
-    doc_tags = docs.select(
+
+
+def fit_tag_profiles(train: DataFrame, terms_per_doc: int = 30) -> tuple[DataFrame, DataFrame, float]:
+    """Tag profiles ``tag, word, pw`` learned from documents with ``body, keywords, categories``.
+
+    Also returns the document frequencies and document count that weight new documents.
+    """
+    tf = _term_counts(train)
+    df_ = count_by(tf, ["word"], name="df")
+    n_docs = float(train.count())
+    unit = _top_unit_terms(tf, df_, n_docs, terms_per_doc)
+    doc_tags = train.select(
         "article_id", "fetched_at", F.explode(clean_tag_set(tag_list(F.col("keywords"), F.col("categories")))).alias("tag")
     )
     profiles = unit.join(doc_tags, ["article_id", "fetched_at"]).groupBy("tag", "word").agg(F.sum("w").alias("pw"))
+    return profiles, df_, n_docs
+
+
+def suggest_tags(
+    docs: DataFrame, profiles: DataFrame, df_: DataFrame, n_docs: float, k: int = 3, terms_per_doc: int = 30
+) -> DataFrame:
+    """Up to ``k`` tags per document: the tags whose profiles best match its top words."""
+    unit = _top_unit_terms(_term_counts(docs), df_, n_docs, terms_per_doc)
     scores = unit.join(profiles, "word").groupBy("article_id", "fetched_at", "tag").agg(
         F.sum(F.col("w") * F.col("pw")).alias("score")
     )
     top = top_k_per_group(scores, ["article_id", "fetched_at"], [F.desc("score"), F.asc("tag")], k)
     return top.select("article_id", "fetched_at", "rank", "tag", "score")
+
+
+def tag_suggestion(spark: SparkSession, base: str, k: int = 3, terms_per_doc: int = 30) -> DataFrame:
+    """Up to ``k`` suggested tags per document, from tag centroids of tf-idf words.
+
+    Every real tag gets a profile: the summed, length-normalised tf-idf weights of the
+    top words of the documents carrying it. A document scores each tag by the dot product
+    of its own top words with the tag's profile; the best ``k`` tags are suggested, the
+    tags it already carries included. Only each document's ``terms_per_doc`` strongest
+    words take part, which keeps very common words out of the join.
+    """
+    docs = documents(spark, base, "body", "keywords", "categories")
+    profiles, df_, n_docs = fit_tag_profiles(docs, terms_per_doc)
+    return suggest_tags(docs, profiles, df_, n_docs, k, terms_per_doc)
