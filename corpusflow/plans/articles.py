@@ -180,10 +180,11 @@ def article_tokens(spark: SparkSession, base: str) -> DataFrame:
     return docs.select("article_id", "fetched_at", clean_tokens(F.col("body"), stops).alias("tokens"))
 
 
-def count_bigrams(rows: DataFrame, stopwords: list[str], body_col: str = "body") -> DataFrame:
-    """``word_hi, word_lo, n``: unordered neighbouring token pairs over all rows."""
-    pairs = rows.select(F.inline(adjacent_pairs(clean_tokens(F.col(body_col), stopwords))))
-    return count_by(pairs.select(*unordered(F.col("a"), F.col("b"), "word_hi", "word_lo")), ["word_hi", "word_lo"])
+def count_bigrams(rows: DataFrame, stopwords: list[str], body_col: str = "body", keys: tuple[str, ...] = ()) -> DataFrame:
+    """``*keys, word_hi, word_lo, n``: unordered neighbouring token pairs over all rows, per ``keys``."""
+    pairs = rows.select(*keys, F.inline(adjacent_pairs(clean_tokens(F.col(body_col), stopwords))))
+    ordered = pairs.select(*keys, *unordered(F.col("a"), F.col("b"), "word_hi", "word_lo"))
+    return count_by(ordered, [*keys, "word_hi", "word_lo"])
 
 
 def bigram_counts(spark: SparkSession, base: str) -> DataFrame:
@@ -191,6 +192,17 @@ def bigram_counts(spark: SparkSession, base: str) -> DataFrame:
     return count_bigrams(english_rows(spark, base).select("body"), default_stopwords(spark, base))
 
 
+def bigram_counts_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """English bigram counts per publication month, to follow phrases over time.
+
+    The month is the publication text up to its second ``-``, as for tag counts;
+    articles with no usable month are left out. Every copy is counted.
+    """
+    rows = english_rows(spark, base).select(year_month(F.col("published")).alias("year_month"), "body")
+    rows = rows.where(F.col("year_month").isNotNull())
+    return count_bigrams(rows, default_stopwords(spark, base), keys=("year_month",))
+
+
 def bigram_counts_any_language(spark: SparkSession, base: str) -> DataFrame:
     """Unordered neighbouring word pairs over all articles, whatever their language."""
     return count_bigrams(bodies(spark, base), default_stopwords(spark, base))

@@ -122,14 +122,41 @@ def credit_title(title: F.Column, year: F.Column, title_no: F.Column) -> F.Colum
     return F.concat(title, F.lit(" ("), marker, F.lit(")"))
 
 
+def best_rating_per_title(spark: SparkSession, base: str) -> DataFrame:
+    """``_key, _r``: per rated title text, the line with most votes (then smallest file and line).
+
+    One row per distinct title, so joining films to it never multiplies their rows.
+    """
+    ratings = rating_lines(spark, base).select(
+        F.col("title").alias("_key"), F.struct(-F.col("votes"), "dump_file", "line_no", "votes", "score").alias("_r")
+    )
+    return ratings.groupBy("_key").agg(F.min("_r").alias("_r"))
+
+
 def casts_with_ratings(spark: SparkSession, base: str) -> DataFrame:
     """Each theatrical film's cast size with the rating of its best-voted matching line."""
     films = theatrical(spark, base).groupBy(*FILM_KEY).agg(F.count(F.lit(1)).alias("cast_size"))
     films = films.withColumn("_key", credit_title(F.col("title"), F.col("year"), F.col("title_no")))
-    ratings = rating_lines(spark, base).select(
-        F.col("title").alias("_key"), F.struct(-F.col("votes"), "dump_file", "line_no", "votes", "score").alias("_r")
-    )
-    best = ratings.groupBy("_key").agg(F.min("_r").alias("_r"))
-    joined = films.join(best, "_key")
+    joined = films.join(best_rating_per_title(spark, base), "_key")
     return joined.select(*FILM_KEY, "cast_size", F.col("_r.votes").alias("votes"), F.col("_r.score").alias("score"))
 
+
+def actor_rating_summary(spark: SparkSession, base: str) -> DataFrame:
+    """Per actor with a rated theatrical film: rated films, their votes and vote-weighted score.
+
+    Films match ratings as in ``casts_with_ratings``. An actor credited several times in
+    one film counts that film once. ``weighted_score`` is null when all votes are zero.
+    """
+    films = theatrical(spark, base).select("actor", *FILM_KEY).distinct()
+    films = films.withColumn("_key", credit_title(F.col("title"), F.col("year"), F.col("title_no")))
+    rated = films.join(best_rating_per_title(spark, base), "_key").select(
+        "actor", F.col("_r.votes").cast("bigint").alias("votes"), F.col("_r.score").alias("score")
+    )
+    out = rated.groupBy("actor").agg(
+        F.count(F.lit(1)).alias("rated_films"),
+        F.sum("votes").alias("votes"),
+        F.sum(F.col("score") * F.col("votes")).alias("_weighted"),
+    )
+    weighted = F.when(F.col("votes") != 0, F.col("_weighted") / F.col("votes"))
+    return out.select("actor", "rated_films", "votes", weighted.alias("weighted_score"))
+

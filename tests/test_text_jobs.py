@@ -198,3 +198,16 @@ def test_approx_distinct_and_heavy_hitters(spark, small):
             assert w in hh and abs(hh[w] - c) <= 0.0001 * t
         if c < 0.0009 * t:
             assert w not in hh
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_bigram_counts_by_month(spark, scale):
+    base = data_dir(scale)
+    stops = brute.stopwords(base)
+    want: Counter = Counter()
+    for r in brute.rows(base, "articles"):
+        month = brute.year_month(r["published"])
+        if month is not None and brute.is_english(r["language"]):
+            want.update((month, hi, lo) for hi, lo in brute.bigrams(brute.tokens(r["body"], stops)))
+    got = {(r.year_month, r.word_hi, r.word_lo): r.n for r in articles.bigram_counts_by_month(spark, base).collect()}
+    assert got == dict(want)
