@@ -58,7 +58,10 @@ def test_ranked_tag_counts(spark, scale):
                 if t[i] != "null" and t[j] != "null":
                     pairs[(max(t[i], t[j]), min(t[i], t[j]))] += 1
     ranked = sorted(tags.ranked_tag_counts_by_author(spark, base).collect(), key=lambda r: r["rank"])
-    key = lambda x: (-x[2], x[0] is not None, x[0] or "", x[1])
+
+    def key(x):
+        return (-x[2], x[0] is not None, x[0] or "", x[1])
+
     assert [(r.author, r.tag, r.n) for r in ranked] == sorted(((a, t, n) for (a, t), n in by_author.items()), key=key)
     ranked_pairs = sorted(tags.ranked_tag_pair_counts(spark, base).collect(), key=lambda r: r["rank"])
     assert [r["rank"] for r in ranked_pairs] == list(range(1, len(pairs) + 1))
