@@ -25,6 +25,7 @@ from corpusflow.functions.text import (
 from corpusflow.operators.counting import count_by, top_k_per_group, with_global_position
 from corpusflow.operators.partitioning import spread
 from corpusflow.session import table
+from corpusflow.sources.sinks import write_keyed_text
 from corpusflow.sources import stopwords as stoplists
 
 
@@ -61,6 +62,11 @@ def word_counts(spark: SparkSession, base: str) -> DataFrame:
     return count_words(bodies(spark, base), "body")
 
 
+def write_word_counts(spark: SparkSession, base: str, out: str) -> None:
+    """Write ``word<TAB>n`` lines in byte order of the word into the new folder ``out``."""
+    write_keyed_text(word_counts(spark, base), out, ["word"], "n", order_by=["word"])
+
+
 def ranked_word_counts(spark: SparkSession, base: str) -> DataFrame:
     """Word counts with a 1-based rank: most frequent first, ties by word."""
     ranked = with_global_position(word_counts(spark, base), [F.desc("n"), F.asc("word")], "rank")

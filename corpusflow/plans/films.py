@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.credits import CREDIT_FIELDS, clean_credit_columns, kind_order
 from corpusflow.operators.counting import top_k_per_group
-from corpusflow.sources.sinks import placeholder
+from corpusflow.sources.sinks import placeholder, write_lines
 from corpusflow.session import table
 
 FILM_KEY = ["title", "year", "title_no"]
@@ -97,6 +97,11 @@ def export_credits_text(spark: SparkSession, base: str) -> DataFrame:
     return c.select(F.concat_ws("\t", *fields).alias("line"))
 
 
+def write_credits_text(spark: SparkSession, base: str, out: str) -> None:
+    """Write the exported credit lines as text files into the new folder ``out``."""
+    write_lines(export_credits_text(spark, base), out)
+
+
 def film_casts_distinct(spark: SparkSession, base: str) -> DataFrame:
     """Distinct (film, actor) rows of theatrical films."""
     return theatrical(spark, base).select(*FILM_KEY, "actor").distinct()

@@ -9,7 +9,8 @@ from corpusflow.operators.counting import with_global_position
 from corpusflow.plans.films import FILM_KEY, nest_sorted_credits, theatrical
 from corpusflow.session import table
 from corpusflow.sources import dumps, feed
-from corpusflow.sources.sinks import placeholder
+from corpusflow.functions.credits import with_parsed_credit
+from corpusflow.sources.sinks import placeholder, write_lines, write_quarantine
 
 
 def ingest_article_feed(spark: SparkSession, base: str) -> DataFrame:
@@ -57,6 +58,21 @@ def ingest_filmographies_full_key(spark: SparkSession, base: str) -> DataFrame:
     return dumps.ingest_filmographies(filmography_dump(spark, base), full_key=True)[0]
 
 
+def write_filmography_ingest(spark: SparkSession, base: str, out: str, full_key: bool = False) -> None:
+    """Write the typed credits to ``<out>/credits`` and rejected credit lines to ``<out>/quarantine``.
+
+    Both are Parquet in new folders. The labelled, parsed lines are kept for the two writes,
+    so the dump is labelled once.
+    """
+    parsed = with_parsed_credit(dumps.filmography_blocks(filmography_dump(spark, base)), "credit").persist()
+    try:
+        credits, rejects = dumps.split_parsed_credits(parsed, full_key)
+        write_quarantine(rejects, f"{out}/quarantine")
+        credits.write.mode("errorifexists").parquet(f"{out}/credits")
+    finally:
+        parsed.unpersist()
+
+
 def dump_actor_filmographies(spark: SparkSession, base: str) -> DataFrame:
     """Each dump block's kept credits as one sorted filmography."""
     kept = dumps.block_credits(filmography_dump(spark, base))
@@ -116,6 +132,11 @@ def export_ratings_text(spark: SparkSession, base: str) -> DataFrame:
     return r.select(line.alias("line"))
 
 
+def write_ratings_text(spark: SparkSession, base: str, out: str) -> None:
+    """Write the exported rating lines as text files into the new folder ``out``."""
+    write_lines(export_ratings_text(spark, base), out)
+
+
 def credit_title(title: F.Column, year: F.Column, title_no: F.Column) -> F.Column:
     """How a film is written in the dumps: ``Title (1999/II)``, ``????`` for an unknown year."""
     marker = F.concat(F.coalesce(year.cast("string"), F.lit("????")), F.coalesce(F.concat(F.lit("/"), title_no), F.lit("")))

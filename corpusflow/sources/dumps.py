@@ -68,6 +68,15 @@ def keep_first_credits(parsed: DataFrame, full_key: bool = False) -> DataFrame:
     return kept.select("dump_file", "block_line", "line_no", "actor", *CREDIT_FIELDS)
 
 
+def split_parsed_credits(parsed: DataFrame, full_key: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Parsed block lines into the de-duplicated credits table and the rejected credit lines."""
+    rejects = parsed.where(~F.col("parsed")).select(
+        "dump_file", "line_no", "credit", F.lit("no_parse").alias("reason")
+    )
+    credits = keep_first_credits(parsed.where("parsed"), full_key).drop("block_line")
+    return credits, rejects
+
+
 def ingest_filmographies(
     dump: DataFrame, skip: int = FILMOGRAPHY_PREAMBLE, full_key: bool = False, chunk_lines: int = CHUNK_LINES
 ) -> tuple[DataFrame, DataFrame]:
@@ -77,11 +86,7 @@ def ingest_filmographies(
     valid credit simply gives no row.
     """
     parsed = with_parsed_credit(filmography_blocks(dump, skip, chunk_lines=chunk_lines), "credit")
-    rejects = parsed.where(~F.col("parsed")).select(
-        "dump_file", "line_no", "credit", F.lit("no_parse").alias("reason")
-    )
-    credits = keep_first_credits(parsed.where("parsed"), full_key).drop("block_line")
-    return credits, rejects
+    return split_parsed_credits(parsed, full_key)
 
 
 def block_credits(dump: DataFrame, skip: int = FILMOGRAPHY_PREAMBLE) -> DataFrame:
