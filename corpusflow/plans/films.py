@@ -107,21 +107,36 @@ def film_casts_distinct(spark: SparkSession, base: str) -> DataFrame:
     return theatrical(spark, base).select(*FILM_KEY, "actor").distinct()
 
 
-def costar_pair_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Number of theatrical films each unordered pair of different actors shares.
+def costar_pairs(cast: DataFrame) -> DataFrame:
+    """``*FILM_KEY, actor_hi, actor_lo``: one row per film and unordered pair of its different actors.
 
     The distinct cast of each film is joined with itself on the film key (null-safe).
     A film of m actors yields its m(m-1)/2 pairs across the join's tasks, and AQE's
     skew handling splits the partition of an oversized film.
     """
-    cast = film_casts_distinct(spark, base)
     left = cast.select(*[F.col(k).alias(f"l_{k}") for k in FILM_KEY], F.col("actor").alias("actor_hi"))
     right = cast.select(*[F.col(k).alias(f"r_{k}") for k in FILM_KEY], F.col("actor").alias("actor_lo"))
     cond = [F.col(f"l_{k}").eqNullSafe(F.col(f"r_{k}")) for k in FILM_KEY] + [F.col("actor_hi") > F.col("actor_lo")]
     pairs = left.join(right, cond)
+    return pairs.select(*[F.col(f"l_{k}").alias(k) for k in FILM_KEY], "actor_hi", "actor_lo")
+
+
+def costar_pair_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Number of theatrical films each unordered pair of different actors shares."""
+    pairs = costar_pairs(film_casts_distinct(spark, base))
     return pairs.groupBy("actor_hi", "actor_lo").agg(F.count(F.lit(1)).alias("films"))
 
 
+def costar_pair_counts_by_decade(spark: SparkSession, base: str) -> DataFrame:
+    """Theatrical films each actor pair shares per release decade (1990 for 1990-1999).
+
+    Films with no known year form the decade null.
+    """
+    pairs = costar_pairs(film_casts_distinct(spark, base))
+    decade = (F.floor(F.col("year") / 10) * 10).cast("int").alias("decade")
+    return pairs.groupBy(decade, "actor_hi", "actor_lo").agg(F.count(F.lit(1)).alias("films"))
+
+
 def actor_credit_counts_by_kind(spark: SparkSession, base: str) -> DataFrame:
     """Credits and distinct productions per actor and kind."""
     c = credits(spark, base)

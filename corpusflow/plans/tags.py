@@ -18,6 +18,7 @@ from corpusflow.functions.tags import (
     tag_list,
     year_month,
 )
+from corpusflow.functions.text import language_label
 from corpusflow.operators.counting import count_by, top_k_per_group, with_global_position
 from corpusflow.session import table
 
@@ -45,6 +46,19 @@ def tag_counts_by_author(spark: SparkSession, base: str) -> DataFrame:
     return count_tags_by(tagged_articles(spark, base, "author"), "author")
 
 
+def tag_counts_by_language(spark: SparkSession, base: str) -> DataFrame:
+    """Occurrences of real tags (not ``''`` or ``null``) per language label, repeats counted.
+
+    The label is trimmed of characters up to U+0020 and lower-cased; a null label is its
+    own group. Shows which topics each language edition covers.
+    """
+    t = tagged_articles(spark, base, "language").select(
+        language_label(F.col("language")).alias("language"), F.explode("tags").alias("tag")
+    )
+    real = t.where((F.col("tag") != "") & (F.col("tag") != MISSING_TAG))
+    return count_by(real, ["language", "tag"])
+
+
 def monthly_tagged(spark: SparkSession, base: str, *cols: str) -> DataFrame:
     """Tagged articles with a usable publication month."""
     t = tagged_articles(spark, base, "published", *cols).withColumn("year_month", year_month(F.col("published")))
