@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.credits import CREDIT_FIELDS, with_parsed_credit
 from corpusflow.plans import ingest
+from corpusflow.session import table
 from corpusflow.sources import dumps, feed
 from tests import brute
 from tests.conftest import data_dir
+from tests.util import spark_rows
 
 CONTROLS = brute.CONTROLS
 
@@ -276,3 +278,20 @@ def test_count_lines(spark):
         "": "empty",
         "big\t99999999999999999999": "overflow",
     }
+
+
+@pytest.mark.parametrize("chunk", [97, 1 << 17])
+def test_two_dump_files_are_processed_separately(spark, small, chunk):
+    # A second file is made from the first: its lines under another name, five lines
+    # later, so that its blocks and chunk boundaries fall differently from the first's.
+    one = table(spark, small, "filmography_dump")
+    other = one.select(F.lit("second.list").alias("dump_file"), (F.col("line_no") + 5).alias("line_no"), "line")
+    other = other.unionByName(
+        one.where(F.col("line_no") <= 5).select(F.lit("second.list").alias("dump_file"), "line_no", F.lit("pad").alias("line"))
+    )
+    both = one.unionByName(other)
+    got, got_rejects = dumps.ingest_filmographies(both, chunk_lines=chunk)
+    want_one, rejects_one = dumps.ingest_filmographies(one, chunk_lines=chunk)
+    want_other, rejects_other = dumps.ingest_filmographies(other, chunk_lines=chunk)
+    assert spark_rows(got) == spark_rows(want_one.unionByName(want_other))
+    assert spark_rows(got_rejects) == spark_rows(rejects_one.unionByName(rejects_other))
