@@ -108,3 +108,44 @@ def read_count_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFram
     )
     rejects = d.where(F.col("reason").isNotNull()).drop("_f")
     return good, rejects
+
+
+# The fields of an exported credit line, in order.
+CREDIT_LINE_FIELDS = ["actor", "title", "year", "title_no", "kind", "episode", "billing", "role"]
+
+
+def read_credit_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
+    """Credits from tab-separated export lines, and the lines that are not one.
+
+    A line holds the eight credit fields; year and billing are integers with -1 for
+    missing, and ``null`` stands for a missing text. Lines with another number of fields
+    are rejected as ``bad_fields``, a year or billing that is not an integer as ``bad_number``.
+    """
+    f = F.split(F.col(line_col), "\t", -1)
+    d = lines.withColumn("_f", f)
+    year_text, billing_text = F.get(F.col("_f"), 2), F.get(F.col("_f"), 6)
+    reason = F.when(F.size("_f") != len(CREDIT_LINE_FIELDS), F.lit("bad_fields")).when(
+        strict_int(year_text).isNull() | strict_int(billing_text).isNull(), F.lit("bad_number")
+    )
+    d = d.withColumn("reason", reason)
+
+    def text(i: int) -> Column:
+        v = F.get(F.col("_f"), i)
+        return F.when(v != "null", v)
+
+    def number(v: Column) -> Column:
+        n = strict_int(v)
+        return F.when(n != -1, n)
+
+    good = d.where(F.col("reason").isNull()).select(
+        text(0).alias("actor"),
+        text(1).alias("title"),
+        number(year_text).alias("year"),
+        text(3).alias("title_no"),
+        text(4).alias("kind"),
+        text(5).alias("episode"),
+        number(billing_text).alias("billing"),
+        text(7).alias("role"),
+    )
+    rejects = d.where(F.col("reason").isNotNull()).drop("_f")
+    return good, rejects

@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from corpusflow.functions.credits import clean_credit_columns
 from corpusflow.plans import articles, films, ingest
 from corpusflow.session import table
 from corpusflow.sources import dumps, feed
@@ -35,11 +34,8 @@ def test_credit_text_round_trip(spark, scratch, scale):
     base = data_dir(scale)
     out = os.path.join(scratch, "credits-text")
     films.write_credits_text(spark, base, out)
-    f = F.split(F.col("value"), "\t", -1)
-    back = spark.read.text(out).select(
-        *[F.get(f, i).alias(c) for i, c in enumerate(CREDIT_COLUMNS)]
-    ).withColumns({"year": F.col("year").cast("int"), "billing": F.col("billing").cast("int")})
-    back = clean_credit_columns(back).withColumns({c: F.when(F.col(c) != "null", F.col(c)) for c in ["title", "kind"]})
+    back, rejects = feed.read_credit_lines(spark.read.text(out).withColumnRenamed("value", "line"))
+    assert rejects.count() == 0
     assert spark_rows(back) == spark_rows(films.credits(spark, base).select(*CREDIT_COLUMNS))
 
 
@@ -60,3 +56,15 @@ def test_ratings_text_written_as_exported(spark, scratch, small):
     ingest.write_ratings_text(spark, small, out)
     back = spark.read.text(out).withColumnRenamed("value", "line")
     assert spark_rows(back) == spark_rows(ingest.export_ratings_text(spark, small))
+
+
+def test_credit_lines_reject_malformed_lines(spark):
+    # Made-up export lines: valid, missing fields, a bad year, all placeholders.
+    lines = ["A\tT\t1999\tII\tTV_MOVIE\tnull\t3\tBoss", "A\tT\t1999", "A\tT\tx\tnull\tK\tnull\t-1\tnull",
+             "null\tnull\t-1\tnull\tnull\tnull\t-1\tnull"]
+    good, rejects = feed.read_credit_lines(spark.createDataFrame([(x,) for x in lines], "line string"))
+    assert sorted((tuple(r) for r in good.collect()), key=repr) == sorted(
+        [("A", "T", 1999, "II", "TV_MOVIE", None, 3, "Boss"), (None, None, None, None, None, None, None, None)],
+        key=repr,
+    )
+    assert sorted(r.reason for r in rejects.collect()) == ["bad_fields", "bad_number"]
