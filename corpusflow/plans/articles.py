@@ -62,6 +62,15 @@ def word_counts(spark: SparkSession, base: str) -> DataFrame:
     return count_words(bodies(spark, base), "body")
 
 
+def word_counts_by_source(spark: SparkSession, base: str) -> DataFrame:
+    """``source, word, n``: body word occurrences per article source, to compare feed vocabularies.
+
+    Every copy of an article is counted, as in ``word_counts``; map-side partial counts keep
+    a source that holds most of the rows from sending every occurrence through the shuffle.
+    """
+    return count_by(exploded_words(bodies(spark, base, "source"), "body", "source"), ["source", "word"])
+
+
 def write_word_counts(spark: SparkSession, base: str, out: str) -> None:
     """Write ``word<TAB>n`` lines in byte order of the word into the new folder ``out``."""
     write_keyed_text(word_counts(spark, base), out, ["word"], "n", order_by=["word"])

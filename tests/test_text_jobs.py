@@ -211,3 +211,13 @@ def test_bigram_counts_by_month(spark, scale):
             want.update((month, hi, lo) for hi, lo in brute.bigrams(brute.tokens(r["body"], stops)))
     got = {(r.year_month, r.word_hi, r.word_lo): r.n for r in articles.bigram_counts_by_month(spark, base).collect()}
     assert got == dict(want)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_word_counts_by_source(spark, scale):
+    base = data_dir(scale)
+    want: Counter = Counter()
+    for r in brute.rows(base, "articles"):
+        want.update((r["source"], w) for w in brute.words(r["body"]))
+    got = {(r.source, r.word): r.n for r in articles.word_counts_by_source(spark, base).collect()}
+    assert got == dict(want)
