@@ -21,39 +21,42 @@ def undirected(edges: DataFrame) -> DataFrame:
     return e.unionByName(flipped).distinct()
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``node, component``: the smallest node reachable from each node, itself included.
 
     Min-label propagation: each round every node takes the smallest label among itself
-    and its neighbours, then jumps to its label's label, which halves long chains. It
-    stops when no label changes.
+    and its neighbours, then jumps to its label's label, which halves long chains. Labels
+    only ever decrease, so it ends when a round changes none. Both sides of every join are
+    checkpointed tables, so Spark can split the rows of a node that has a large share of
+    the edges or labels.
     """
     e = materialize(undirected(edges))
     labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_iter):
+    while True:
         msgs = e.join(labels, e["src"] == labels["node"]).select(e["dst"].alias("node"), labels["label"])
-        best = labels.unionByName(msgs).groupBy("node").agg(F.min("label").alias("label"))
+        own = labels.withColumn("_old", F.col("label"))
+        seen = own.unionByName(msgs.withColumn("_old", F.lit(None).cast(own.schema["_old"].dataType)))
+        best = materialize(seen.groupBy("node").agg(F.min("label").alias("label"), F.max("_old").alias("_old")))
         hop = best.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
         jumped = best.join(hop, best["label"] == hop["_via"], "left").select(
-            best["node"], F.least(best["label"], F.coalesce(hop["_hop"], best["label"])).alias("label")
+            "node", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old"
         )
         new = materialize(jumped)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old")).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("connected components did not converge")
-    return labels.withColumnRenamed("label", "component")
+        labels = new.select("node", "label")
+        if new.where(F.col("label") != F.col("_old")).isEmpty():
+            return labels.withColumnRenamed("label", "component")
 
 
 def with_component_size(components: DataFrame) -> DataFrame:
-    """Add ``size``: the number of nodes sharing each node's component."""
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    """Add ``size``: the number of nodes sharing each node's component.
+
+    The sizes are checkpointed first, so that Spark can split a giant component in the join.
+    """
+    sizes = materialize(components.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
     return components.join(sizes, "component")
 
 
-def bfs_distances(memberships: DataFrame, source: str, max_iter: int = 10_000) -> DataFrame:
+def bfs_distances(memberships: DataFrame, source: str) -> DataFrame:
     """``member, distance``: fewest hops from ``source`` through shared groups.
 
     ``memberships`` has ``group, member`` rows; two members are linked when they share a
@@ -64,11 +67,11 @@ def bfs_distances(memberships: DataFrame, source: str, max_iter: int = 10_000) -
     visited = materialize(m.where(F.col("member") == source).select("member").distinct().withColumn("distance", F.lit(0)))
     frontier = visited
     level = 0
-    for _ in range(max_iter):
+    while True:
         groups = m.join(frontier.select("member"), "member").select("group").distinct()
         reached = m.join(groups, "group").select("member").distinct()
         new = materialize(reached.join(visited, "member", "left_anti").withColumn("distance", F.lit(level + 1)))
-        if new.count() == 0:
+        if new.isEmpty():
             break
         visited = materialize(visited.unionByName(new))
         frontier = new
