@@ -24,10 +24,13 @@ from corpusflow.session import materialize, table
 SYMBOLS = b"#*$%&|<>"
 WINDOW = 5
 
-#: Interquartile ranges that a measure may lie below the first or above the third quartile,
-#: and the least width of a quartile range as a share of the median.
-REACH = 3.0
-LEAST_RANGE = 0.04
+#: How far a measure may lie from its language's median: so many times the usual deviation of
+#: a text of that length, or this share of the median if that is more.
+REACH = 6.0
+LEAST_SHARE = {"chars_per_token": 0.04, "byte_share": 0.0, "token_entropy": 0.03}
+
+#: Tokens over which entropy is taken, so that texts of any length compare.
+ENTROPY_TOKENS = 64
 
 MEASURES = ["chars_per_token", "byte_share", "token_entropy"]
 
@@ -72,15 +75,21 @@ def repeated_words(words: list[bytes]) -> int:
     return int((repeated[last] > repeated[first]).sum())
 
 
-def token_measures(words: list[bytes], word_chars: int, pieces: WordPieces) -> tuple[float, float, float]:
-    """Characters per token, share of single-byte tokens, and entropy against that of equally many distinct tokens."""
+def token_measures(words: list[bytes], word_chars: int, pieces: WordPieces) -> tuple[int, float, float, float]:
+    """Tokens, characters per token, share of single-byte tokens, and token entropy.
+
+    The entropy is the mean over stretches of ``ENTROPY_TOKENS`` tokens, as a share of that of
+    all-different tokens. A shorter text is one stretch.
+    """
     ids = pieces.ids(words)
-    if not len(ids):
-        return 0.0, 0.0, 0.0
-    counts = np.bincount(ids)
-    share = counts[counts > 0] / len(ids)
-    entropy = float(-(share * np.log2(share)).sum())
-    return word_chars / len(ids), float(pieces.is_byte[ids].mean()), entropy / np.log2(len(ids)) if len(ids) > 1 else 1.0
+    n = len(ids)
+    if n < 2:
+        return n, word_chars / n if n else 0.0, float(pieces.is_byte[ids].mean()) if n else 0.0, 1.0
+    width = min(n, ENTROPY_TOKENS)
+    used = n // width * width
+    _, counts = np.unique(np.arange(used) // width * 65536 + ids[:used], return_counts=True)
+    entropy = np.log2(width) - float((counts * np.log2(counts)).sum()) / used
+    return n, word_chars / n, float(pieces.is_byte[ids].mean()), entropy / float(np.log2(width))
 
 
 def measure(docs: DataFrame, model: str) -> DataFrame:
@@ -103,26 +112,27 @@ def measure(docs: DataFrame, model: str) -> DataFrame:
             yield pd.DataFrame(out, columns=COLUMNS)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    counts = ", ".join(f"{c} long" for c in COLUMNS[2:7])
+    counts = ", ".join(f"{c} long" for c in COLUMNS[2:8])
     return docs.select("doc_id", "lang", "text").mapInPandas(
         rows, f"doc_id {kind}, lang string, {counts}, {', '.join(f'{m} double' for m in MEASURES)}"
     )
 
 
-COLUMNS = ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", *MEASURES]
+COLUMNS = ["doc_id", "lang", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens", *MEASURES]
 
 
 def usual_bands(measured: DataFrame) -> DataFrame:
-    """``lang`` and, per measure, the lowest and highest usual value among all its texts of ten words or more."""
-    quartiles = measured.where(F.col("n_words") >= 10).groupBy("lang").agg(
-        *(F.percentile_approx(m, [0.25, 0.5, 0.75], 10_000).alias(m) for m in MEASURES)
-    )
-
-    def band(m: str) -> list:
-        width = F.greatest(F.col(m)[2] - F.col(m)[0], LEAST_RANGE * F.col(m)[1], F.lit(0.01))
-        return [(F.col(m)[0] - REACH * width).alias(f"{m}_low"), (F.col(m)[2] + REACH * width).alias(f"{m}_high")]
+    """``lang`` and, per measure, the median and the usual deviation, over all texts of ten words or more.
 
-    return quartiles.select("lang", *(c for m in MEASURES for c in band(m)))
+    Chance moves a short text further from the median than a long one, so deviations are
+    scaled by the square root of the number of tokens.
+    """
+    usable = measured.where(F.col("n_words") >= 10)
+    medians = materialize(usable.groupBy("lang").agg(*(F.percentile_approx(m, 0.5, 10_000).alias(f"{m}_mid") for m in MEASURES)))
+    far = usable.join(medians, "lang")
+    scaled = [F.abs(F.col(m) - F.col(f"{m}_mid")) * F.sqrt("n_tokens") for m in MEASURES]
+    spread = [F.percentile_approx(s, 0.5, 10_000).alias(f"{m}_off") for m, s in zip(MEASURES, scaled, strict=True)]
+    return medians.join(far.groupBy("lang").agg(*spread), "lang")
 
 
 def judge(docs: DataFrame, model: str) -> DataFrame:
@@ -139,7 +149,8 @@ def judge(docs: DataFrame, model: str) -> DataFrame:
     judged = measured.join(bands, "lang", "left")
     usual = F.lit(True)
     for m in MEASURES:
-        usual = usual & F.coalesce(F.col(m).between(F.col(f"{m}_low"), F.col(f"{m}_high")), F.lit(True))
+        room = F.greatest(REACH * F.col(f"{m}_off") / F.sqrt("n_tokens"), LEAST_SHARE[m] * F.col(f"{m}_mid"), F.lit(0.01))
+        usual = usual & F.coalesce(F.abs(F.col(m) - F.col(f"{m}_mid")) <= room, F.lit(True))
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return judged.select(*(c for c in COLUMNS if c != "lang"), failed.alias("base_failed"), (~failed & usual).alias("kept"))
 

@@ -77,7 +77,7 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int = BANDS
     low, high, band = 0.0, FIRST_HEIGHT, 1
     while True:
         while low < reach:
-            cell = mix(piece + np.uint64(band) * np.uint64(0xD1B54A32D192ED03))
+            cell = mix(piece ^ np.uint64(band << 48))
             count = np.searchsorted(_poisson_steps(high - low), _unit(cell), side="right")
             hit = np.flatnonzero(count)
             count = count[hit]
