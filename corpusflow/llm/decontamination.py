@@ -11,6 +11,7 @@ of all benchmark windows, so only document windows that may match leave the scan
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -18,6 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusflow.llm.bitmap import bitmap, marked
 from corpusflow.llm.words import window_hashes
 from corpusflow.operators.partitioning import broadcast_if_small
 from corpusflow.session import materialize, table
@@ -29,9 +31,6 @@ WINDOW = 5
 MIN_COVERAGE = 0.8
 MIN_CONSISTENCY = 0.8
 
-#: Bits of the bitmap over benchmark windows: 2 MB whatever the benchmark's size.
-FILTER_BITS = 1 << 24
-
 NUMBER_WORDS = set(
     "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
     "eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion".split()
@@ -73,6 +72,12 @@ class WordCodes(dict):
         return code | flags
 
 
+@lru_cache(maxsize=1)
+def word_codes() -> WordCodes:
+    """The memo of this Python worker, shared by the tasks that it runs one after another."""
+    return WordCodes()
+
+
 def typed_words(text: str | None, codes: WordCodes) -> tuple[np.ndarray, list[str]]:
     """The code of each word and the word as printed; a capital within a sentence makes a name."""
     printed = (text or "").split()
@@ -92,20 +97,19 @@ def template_windows(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return starts, hashes[starts]
 
 
-def _windows(docs: DataFrame, key: str, bitmap: np.ndarray | None = None) -> DataFrame:
-    """``key, at, window, slots``: the template windows of ``docs``, only those in ``bitmap`` if given."""
+def _windows(docs: DataFrame, key: str, known: np.ndarray | None = None) -> DataFrame:
+    """``key, at, window, slots``: the template windows of ``docs``, only those marked in ``known`` if given."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codes = WordCodes()
+        codes = word_codes()
         for batch in batches:
             rows = []
             for row_id, text in zip(batch[key], batch["text"], strict=True):
                 code, printed = typed_words(text, codes)
                 starts, hashes = template_windows(code)
-                if bitmap is not None and len(hashes):
-                    bit = hashes % np.uint64(FILTER_BITS)
-                    marked = (bitmap[(bit >> np.uint64(6)).astype(np.int64)] >> (bit & np.uint64(63))) & np.uint64(1) > 0
-                    starts, hashes = starts[marked], hashes[marked]
+                if known is not None:
+                    maybe = marked(known, hashes)
+                    starts, hashes = starts[maybe], hashes[maybe]
                 for at, window in zip(starts.tolist(), hashes.view(np.int64).tolist(), strict=True):
                     slots = [printed[i].strip(EDGES).lower() for i in range(at, at + WINDOW) if code[i] < 16]
                     rows.append((row_id, at, window, slots))
@@ -114,17 +118,6 @@ def _windows(docs: DataFrame, key: str, bitmap: np.ndarray | None = None) -> Dat
     return docs.select(key, "text").mapInPandas(cut, f"{key} long, at long, window long, slots array<string>")
 
 
-def _bitmap(windows: DataFrame) -> np.ndarray:
-    """The bitmap of the windows' hashes; Spark gathers it, so the driver gets 2 MB at most."""
-    bit = F.col("window").bitwiseAND(FILTER_BITS - 1)
-    word = F.shiftright(bit, 6).alias("word")
-    rows = windows.groupBy(word).agg(F.bit_or(F.expr(f"shiftleft(1L, cast(window & 63 as int))")).alias("bits")).collect()
-    out = np.zeros(FILTER_BITS // 64, np.int64)
-    for r in rows:
-        out[r["word"]] = r["bits"]
-    return out.view(np.uint64)
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, coverage, consistency``: the benchmark items that each document holds.
 
@@ -137,8 +130,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     items = items.select("item_id", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots"))
     items, _ = broadcast_if_small(items.dropDuplicates(["item_id", "window"]), max_rows=50_000)
     sizes = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
-    bitmap = _bitmap(items)
-    found = _windows(docs.where(F.col("doc_id").isNotNull()), "doc_id", bitmap).join(items, "window")
+    known = bitmap(items.select("window"))
+    found = _windows(docs.where(F.col("doc_id").isNotNull()), "doc_id", known).join(items, "window")
     found = materialize(found)
     covered = found.groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("n"))
     covered = covered.join(sizes, "item_id").withColumn("coverage", F.col("n") / F.col("n_windows"))
