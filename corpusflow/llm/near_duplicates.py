@@ -18,7 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import md5
-from math import exp, log
+from math import exp
 
 import numpy as np
 import pandas as pd
@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from corpusflow.llm.words import GOLDEN, mix, shingles, split_words, window_hashes
+from corpusflow.llm.bitmap import bitmap, marked
+from corpusflow.llm.words import GOLDEN, mix, shingles, split_words
 from corpusflow.operators.counting import top_k_per_group
 from corpusflow.operators.graph import connected_components
 from corpusflow.session import materialize, table
@@ -39,7 +40,7 @@ SIMILARITY = 0.8
 CENTRES = 8
 
 #: Height of the lowest band of ranks; each later band reaches twice as high as the one before.
-FIRST_HEIGHT = 1 / 16
+FIRST_HEIGHT = 1 / 4
 
 
 @lru_cache(maxsize=64)
@@ -65,36 +66,32 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int = BANDS
     ``elements`` are distinct 64-bit hashes with positive ``weights``. The strip of an
     element is thrown at in pieces of weight 1, and ranks in bands of doubling height. How
     many darts a piece gets, and where, depends on its hash alone, so equal elements get
-    equal darts in every text. If a coordinate stays empty, ranks twice as high are tried.
+    equal darts in every text. It ends with the band that fills the last coordinate, as
+    later darts can't replace earlier ones.
     """
     layers = np.ceil(weights).astype(np.int64)
     owner = np.repeat(np.arange(len(elements)), layers)
     layer = np.arange(len(owner)) - np.repeat(np.cumsum(layers) - layers, layers)
     piece = mix(elements[owner] + GOLDEN * layer.astype(np.uint64))
     width = np.minimum(1.0, weights[owner] - layer)
-    reach = (size * log(size) + 2 * size) / weights.sum()
-    ranks, darts = [], []
+    signature = np.zeros(size, np.uint64)
     low, high, band = 0.0, FIRST_HEIGHT, 1
-    while True:
-        while low < reach:
-            cell = mix(piece ^ np.uint64(band << 48))
-            count = np.searchsorted(_poisson_steps(high - low), _unit(cell), side="right")
-            hit = np.flatnonzero(count)
-            count = count[hit]
-            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
-            dart = mix(np.repeat(cell[hit], count) ^ (nth.astype(np.uint64) + np.uint64(1)) * GOLDEN)
-            inside = _unit(mix(dart + np.uint64(1))) < np.repeat(width[hit], count)
-            dart = dart[inside]
-            darts.append(dart)
-            ranks.append(low + (high - low) * _unit(mix(dart + np.uint64(2))))
-            low, high, band = high, high * 2, band + 1
-        dart = np.concatenate(darts)
-        dart = dart[np.argsort(-np.concatenate(ranks), kind="stable")]
-        signature = np.zeros(size, np.uint64)
-        signature[(dart % np.uint64(size)).astype(np.int64)] = dart  # the earliest comes last and stays
-        if signature.all():
-            return signature
-        reach = 2 * low
+    while not signature.all():
+        cell = mix(piece ^ np.uint64(band << 48))
+        count = np.searchsorted(_poisson_steps(high - low), _unit(cell), side="right")
+        hit = np.flatnonzero(count)
+        count = count[hit]
+        nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        dart = mix(np.repeat(cell[hit], count) ^ (nth.astype(np.uint64) + np.uint64(1)) * GOLDEN)
+        place = mix(dart)  # two 32-bit numbers: the dart's weight and its rank within the band
+        weight, rank = (place >> np.uint64(32)) * 2.0**-32, place & np.uint64(0xFFFFFFFF)
+        inside = weight < np.repeat(width[hit], count)
+        dart = dart[inside][np.argsort(rank[inside])[::-1]]
+        earliest = np.zeros(size, np.uint64)
+        earliest[(dart % np.uint64(size)).astype(np.int64)] = dart  # the earliest comes last and stays
+        signature = np.where(signature == 0, earliest, signature)
+        low, high, band = high, high * 2, band + 1
+    return signature
 
 
 def text_signature(text: str | None) -> np.ndarray | None:
@@ -105,8 +102,10 @@ def text_signature(text: str | None) -> np.ndarray | None:
 
 def band_keys(signature: np.ndarray) -> np.ndarray:
     """One 64-bit key per band, different between bands."""
-    rows = signature.reshape(BANDS, BAND_WIDTH)
-    return np.array([window_hashes(np.append(r, np.uint64(i)), BAND_WIDTH + 1)[0] for i, r in enumerate(rows)])
+    keys = np.arange(BANDS, dtype=np.uint64)
+    for column in signature.reshape(BANDS, BAND_WIDTH).T:
+        keys = keys * GOLDEN + column
+    return mix(keys)
 
 
 def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -119,10 +118,21 @@ def _sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=["doc_id", "words", "bands"])
 
 
-def _window_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        sets = [np.unique(shingles(t)).tobytes() for t in batch["text"]]
-        yield pd.DataFrame({"doc_id": batch["doc_id"], "windows": sets})
+def window_sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id, windows``: the sorted set of window hashes of each wanted document.
+
+    A bitmap of the wanted ids drops most other documents where they are read, so their texts
+    aren't shuffled for the join.
+    """
+    known = bitmap(wanted.select(F.xxhash64("doc_id")))
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            batch = batch[marked(known, batch["hash"].to_numpy().view(np.uint64))]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "windows": [np.unique(shingles(t)).tobytes() for t in batch["text"]]})
+
+    sets = docs.select("doc_id", "text", F.xxhash64("doc_id").alias("hash")).mapInPandas(cut, "doc_id long, windows binary")
+    return sets.join(wanted, "doc_id").dropDuplicates(["doc_id"])
 
 
 @F.pandas_udf(DoubleType())
@@ -163,8 +173,8 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     first = F.min_by(F.struct("doc_id", "bands"), "doc_id")
     texts = materialize(sketched.groupBy("words").agg(first.alias("first")).select("words", "first.doc_id", "first.bands"))
     pairs = materialize(candidate_pairs(texts.select("doc_id", F.explode("bands").alias("band"))))
-    compared = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = materialize(docs.join(compared, "doc_id").dropDuplicates(["doc_id"]).mapInPandas(_window_sets, "doc_id long, windows binary"))
+    compared = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    sets = materialize(window_sets(docs, compared))
     left = sets.select(F.col("doc_id").alias("a"), F.col("windows").alias("_left"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("windows").alias("_right"))
     both = pairs.join(left, "a").join(right, "b")
