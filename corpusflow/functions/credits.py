@@ -20,7 +20,8 @@ YEAR_MARKER = r"\([12][890]\d{2}/?[IVX]*\)"
 # Columns a parsed credit adds, in order.
 CREDIT_FIELDS = ["title", "year", "title_no", "kind", "episode", "billing", "role"]
 
-STRICT_INT = r"^[+-]?[0-9]+$"
+# ``\z`` is the very end; ``$`` would also match before a final line ending.
+STRICT_INT = r"^[+-]?[0-9]+\z"
 
 
 def strict_int(text: Column, type_name: str = "int") -> Column:

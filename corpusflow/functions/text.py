@@ -55,9 +55,9 @@ def language_label(col: Column) -> Column:
     return F.lower(trim_controls(col))
 
 
-def is_english(col: Column) -> Column:
-    """True for rows whose trimmed label equals ``english`` ignoring case; null labels are false."""
-    return F.coalesce(language_label(col) == F.lit("english"), F.lit(False))
+def in_language(col: Column, language: str = "english") -> Column:
+    """True for rows whose trimmed label equals ``language`` ignoring case; null labels are false."""
+    return F.coalesce(language_label(col) == F.lit(language.lower()), F.lit(False))
 
 
 def normalize_text(text: Column) -> Column:

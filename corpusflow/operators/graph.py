@@ -8,6 +8,8 @@ changed, or how far ranks moved) comes back to the driver to decide when to stop
 
 from __future__ import annotations
 
+from math import ceil, log
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -80,12 +82,13 @@ def bfs_distances(memberships: DataFrame, source: str) -> DataFrame:
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, max_iter: int = 1000, check_every: int = 5
+    edges: DataFrame, damping: float = 0.85, tol: float = 1e-12, steps_per_checkpoint: int = 5
 ) -> DataFrame:
     """``node, rank`` on an undirected weighted graph given as ``src, dst, weight`` rows.
 
     rank(v) = (1 - d)/N + d * sum over neighbours u of rank(u) * w(u, v) / W(u), iterated
-    from the uniform vector until the L1 change falls below ``tol``.
+    from the uniform vector. A step shrinks the L1 distance to the result by ``damping`` at
+    least, so the number of steps that brings it below ``tol`` is known beforehand.
     """
     e = edges.select("src", "dst", "weight")
     both = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"), "weight"))
@@ -99,21 +102,13 @@ def pagerank(
         return nodes.withColumn("rank", F.lit(0.0))
     base = (1.0 - damping) / n
     rank = materialize(nodes.withColumn("rank", F.lit(1.0 / n)))
-    for i in range(max_iter):
-        prev = rank
-        for _ in range(check_every):
-            contrib = trans.join(rank, trans["src"] == rank["node"]).groupBy(trans["dst"]).agg(
-                F.sum(F.col("p") * F.col("rank")).alias("_c")
-            )
-            rank = nodes.join(contrib, nodes["node"] == contrib["dst"], "left").select(
-                nodes["node"], (F.lit(base) + F.lit(damping) * F.coalesce(contrib["_c"], F.lit(0.0))).alias("rank")
-            )
-        rank = materialize(rank)
-        delta = (
-            rank.join(prev.withColumnRenamed("rank", "_prev"), "node")
-            .select(F.sum(F.abs(F.col("rank") - F.col("_prev"))).alias("d"))
-            .first()["d"]
+    for step in range(1, ceil(log(tol / 2) / log(damping)) + 1):
+        contrib = trans.join(rank, trans["src"] == rank["node"]).groupBy(trans["dst"]).agg(
+            F.sum(F.col("p") * F.col("rank")).alias("_c")
         )
-        if delta is None or delta < tol:
-            break
+        rank = nodes.join(contrib, nodes["node"] == contrib["dst"], "left").select(
+            nodes["node"], (F.lit(base) + F.lit(damping) * F.coalesce(contrib["_c"], F.lit(0.0))).alias("rank")
+        )
+        if step % steps_per_checkpoint == 0:
+            rank = materialize(rank)
     return rank

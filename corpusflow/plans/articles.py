@@ -16,7 +16,7 @@ from corpusflow.functions.text import (
     adjacent_pairs,
     clean_tokens,
     unordered,
-    is_english,
+    in_language,
     language_label,
     letter_runs,
     normalize_text,
@@ -24,7 +24,7 @@ from corpusflow.functions.text import (
 )
 from corpusflow.operators.counting import count_by, top_k_per_group, with_global_position
 from corpusflow.operators.partitioning import spread
-from corpusflow.session import table
+from corpusflow.session import materialize, table
 from corpusflow.sources.sinks import write_keyed_text
 from corpusflow.sources import stopwords as stoplists
 
@@ -111,11 +111,16 @@ def word_document_frequency(spark: SparkSession, base: str) -> DataFrame:
 
 
 def tfidf_top_terms(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
-    """The ``k`` highest tf-idf words of each document, ``tf * ln(N / df)``."""
+    """The ``k`` highest tf-idf words of each document, ``tf * ln(N / df)``.
+
+    Both counts are checkpointed before they are joined, so each body is tokenized once and
+    Spark can split the rows of a word that most documents hold.
+    """
     docs = documents(spark, base, "body")
     tf = count_by(exploded_words(docs, "body", "article_id", "fetched_at"), ["article_id", "fetched_at", "word"], name="tf")
+    tf = materialize(tf)
     n_docs = docs.select(F.count(F.lit(1)).cast("double")).scalar()
-    df_ = count_by(tf, ["word"], name="df")
+    df_ = materialize(count_by(tf, ["word"], name="df"))
     scored = tf.join(df_, "word").withColumn("score", F.col("tf") * F.ln(n_docs / F.col("df")))
     top = top_k_per_group(scored, ["article_id", "fetched_at"], [F.desc("score"), F.asc("word")], k)
     return top.select("article_id", "fetched_at", "rank", "word", "score")
@@ -123,9 +128,10 @@ def tfidf_top_terms(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
 
 def article_length_stats(spark: SparkSession, base: str) -> DataFrame:
     """Words per document by language label: documents, total, smallest, largest and mean."""
-    docs = documents(spark, base, "language", "body").select(
-        language_label(F.col("language")).alias("label"), word_count(F.col("body")).cast("bigint").alias("len")
+    counted = bodies(spark, base, "article_id", "fetched_at", "language").select(
+        "article_id", "fetched_at", language_label(F.col("language")).alias("label"), word_count(F.col("body")).cast("bigint").alias("len")
     )
+    docs = counted.dropDuplicates(["article_id", "fetched_at"])  # counted first, so that no body is shuffled
     return docs.groupBy("label").agg(
         F.count(F.lit(1)).alias("articles"),
         F.sum("len").cast("bigint").alias("words"),
@@ -180,8 +186,8 @@ def normalized_article_text(spark: SparkSession, base: str) -> DataFrame:
     return docs.select("article_id", "fetched_at", normalize_text(F.col("body")).alias("text"))
 
 
-def english_rows(spark: SparkSession, base: str) -> DataFrame:
-    return spread(articles(spark, base).where(is_english(F.col("language"))))
+def rows_in_language(spark: SparkSession, base: str, language: str = "english") -> DataFrame:
+    return spread(articles(spark, base).where(in_language(F.col("language"), language)))
 
 
 def default_stopwords(spark: SparkSession, base: str, list_name: str = "default") -> list[str]:
@@ -191,7 +197,7 @@ def default_stopwords(spark: SparkSession, base: str, list_name: str = "default"
 def article_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Token list of each English document after punctuation and stop words are removed."""
     stops = default_stopwords(spark, base)
-    docs = english_rows(spark, base).select("article_id", "fetched_at", "body").dropDuplicates(["article_id", "fetched_at"])
+    docs = rows_in_language(spark, base).select("article_id", "fetched_at", "body").dropDuplicates(["article_id", "fetched_at"])
     return docs.select("article_id", "fetched_at", clean_tokens(F.col("body"), stops).alias("tokens"))
 
 
@@ -202,9 +208,9 @@ def count_bigrams(rows: DataFrame, stopwords: list[str], body_col: str = "body",
     return count_by(ordered, [*keys, "word_hi", "word_lo"])
 
 
-def bigram_counts(spark: SparkSession, base: str) -> DataFrame:
-    """Unordered neighbouring word pairs in English articles, every copy counted."""
-    return count_bigrams(english_rows(spark, base).select("body"), default_stopwords(spark, base))
+def bigram_counts(spark: SparkSession, base: str, language: str = "english", stop_list: str = "default") -> DataFrame:
+    """Unordered neighbouring word pairs in the articles of one language, every copy counted."""
+    return count_bigrams(rows_in_language(spark, base, language).select("body"), default_stopwords(spark, base, stop_list))
 
 
 def bigram_counts_by_month(spark: SparkSession, base: str) -> DataFrame:
@@ -213,7 +219,7 @@ def bigram_counts_by_month(spark: SparkSession, base: str) -> DataFrame:
     The month is the publication text up to its second ``-``, as for tag counts;
     articles with no usable month are left out. Every copy is counted.
     """
-    rows = english_rows(spark, base).select(year_month(F.col("published")).alias("year_month"), "body")
+    rows = rows_in_language(spark, base).select(year_month(F.col("published")).alias("year_month"), "body")
     rows = rows.where(F.col("year_month").isNotNull())
     return count_bigrams(rows, default_stopwords(spark, base), keys=("year_month",))
 

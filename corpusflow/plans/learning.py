@@ -1,8 +1,8 @@
 """Models learned from the articles themselves with Spark ML.
 
 Features are hashed word counts (fixed width, no vocabulary on the driver), and the
-estimators are Spark ML's distributed ones: multinomial naive Bayes, k-means and
-word2vec. Tag suggestion is a centroid model written as joins and aggregations.
+estimators are Spark ML's distributed ones: multinomial naive Bayes and k-means. Word
+vectors and tag suggestions are aggregations.
 """
 
 from __future__ import annotations
@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, StringIndexer, Word2Vec
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import IDF, HashingTF, IndexToString, Normalizer, StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +18,7 @@ from corpusflow.functions.tags import clean_tag_set, tag_list
 from corpusflow.functions.text import language_label, lower_words, word_count
 from corpusflow.operators.counting import count_by, top_k_per_group
 from corpusflow.plans.articles import documents
+from corpusflow.session import materialize
 
 # The language labels a document can be assigned.
 LANGUAGES = ["english", "spanish", "portuguese", "german", "french"]
@@ -68,80 +68,67 @@ def language_identification(spark: SparkSession, base: str) -> DataFrame:
     return predict_languages(fit_language_model(docs), docs)
 
 
-def topic_clusters(spark: SparkSession, base: str, k: int = 8, seed: int = 7) -> DataFrame:
-    """Each document's topic: k-means over L2-normalised tf-idf of its words."""
-    docs = _word_docs(spark, base)
+def with_topics(docs: DataFrame, k: int, seed: int = 7) -> DataFrame:
+    """Add ``topic``, the k-means cluster of each document's L2-normalised tf-idf over all its ``words``."""
     tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=HASH_FEATURES)
-    idf = IDF(inputCol="tf", outputCol="tfidf", minDocFreq=2)
+    idf = IDF(inputCol="tf", outputCol="tfidf")
     norm = Normalizer(inputCol="tfidf", outputCol="features", p=2.0)
     km = KMeans(featuresCol="features", predictionCol="topic", k=k, seed=seed, maxIter=30)
-    model = Pipeline(stages=[tf, idf, norm, km]).fit(docs)
-    return model.transform(docs).select("article_id", "fetched_at", F.col("topic").cast("int").alias("topic"))
-
-
-def word_embeddings(spark: SparkSession, base: str, size: int = 32, min_count: int = 5, seed: int = 7) -> DataFrame:
-    """A vector for each body word seen at least ``min_count`` times, learned by skip-gram word2vec."""
-    docs = _word_docs(spark, base)
-    w2v = Word2Vec(inputCol="words", outputCol="vec", vectorSize=size, minCount=min_count, seed=seed, windowSize=5)
-    model = w2v.fit(docs.select("words"))
-    vectors = model.getVectors()
-    return vectors.select("word", vector_to_array("vector").alias("vector"))
+    return Pipeline(stages=[tf, idf, norm, km]).fit(docs).transform(docs).drop("tf", "tfidf", "features")
 
 
-def _term_counts(docs: DataFrame) -> DataFrame:
-    """``article_id, fetched_at, word, tf``: occurrences of each word in each document."""
-    words = docs.select("article_id", "fetched_at", F.explode(lower_words(F.col("body"))).alias("word"))
-    return count_by(words, ["article_id", "fetched_at", "word"], name="tf")
-
-
-def _top_unit_terms(tf: DataFrame, df_: DataFrame, n_docs: float, terms_per_doc: int) -> DataFrame:
-    """Each document's ``terms_per_doc`` strongest tf-idf words, weights scaled to unit length."""
-    weighted = tf.join(df_, "word").withColumn("w", F.col("tf") * F.ln(F.lit(n_docs) / F.col("df")))
-    weighted = weighted.where(F.col("w") > 0)
-    top_terms = top_k_per_group(weighted, ["article_id", "fetched_at"], [F.desc("w"), F.asc("word")], terms_per_doc, "_r")
-    norms = top_terms.groupBy("article_id", "fetched_at").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("_norm"))
-    return top_terms.join(norms, ["article_id", "fetched_at"]).select(
-        "article_id", "fetched_at", "word", (F.col("w") / F.col("_norm")).alias("w")
-    )
+def topic_clusters(spark: SparkSession, base: str, k: int = 8, seed: int = 7) -> DataFrame:
+    """Each document's topic: k-means over L2-normalised tf-idf of its words."""
+    return with_topics(_word_docs(spark, base), k, seed).select("article_id", "fetched_at", F.col("topic").cast("int").alias("topic"))
 
 
-def fit_tag_profiles(train: DataFrame, terms_per_doc: int = 30) -> tuple[DataFrame, DataFrame, float]:
-    """Tag profiles ``tag, word, pw`` learned from documents with ``body, keywords, categories``.
+def neighbour_vectors(docs: DataFrame, size: int = 32, window: int = 5) -> DataFrame:
+    """``word, vector``: a vector of ``size`` numbers for every word in the ``words`` lists of ``docs``.
 
-    Also returns the document frequencies and document count that weight new documents.
+    Each word up to ``window`` places away is hashed to one of ``size`` buckets. A number says
+    by how much, in standard deviations, a word's neighbours fall into a bucket more often than
+    those of all words do, scaled so that rare and frequent words compare. Words without
+    neighbours get zeros. Only counts are shuffled, summed within each task first.
     """
-    tf = _term_counts(train)
-    df_ = count_by(tf, ["word"], name="df")
-    n_docs = float(train.count())
-    unit = _top_unit_terms(tf, df_, n_docs, terms_per_doc)
-    doc_tags = train.select(
-        "article_id", "fetched_at", F.explode(clean_tag_set(tag_list(F.col("keywords"), F.col("categories")))).alias("tag")
-    )
-    profiles = unit.join(doc_tags, ["article_id", "fetched_at"]).groupBy("tag", "word").agg(F.sum("w").alias("pw"))
-    return profiles, df_, n_docs
-
-
-def suggest_tags(
-    docs: DataFrame, profiles: DataFrame, df_: DataFrame, n_docs: float, k: int = 3, terms_per_doc: int = 30
-) -> DataFrame:
-    """Up to ``k`` tags per document: the tags whose profiles best match its top words."""
-    unit = _top_unit_terms(_term_counts(docs), df_, n_docs, terms_per_doc)
-    scores = unit.join(profiles, "word").groupBy("article_id", "fetched_at", "tag").agg(
-        F.sum(F.col("w") * F.col("pw")).alias("score")
-    )
-    top = top_k_per_group(scores, ["article_id", "fetched_at"], [F.desc("score"), F.asc("tag")], k)
-    return top.select("article_id", "fetched_at", "rank", "tag", "score")
-
-
-def tag_suggestion(spark: SparkSession, base: str, k: int = 3, terms_per_doc: int = 30) -> DataFrame:
-    """Up to ``k`` suggested tags per document, from tag centroids of tf-idf words.
-
-    Every real tag gets a profile: the summed, length-normalised tf-idf weights of the
-    top words of the documents carrying it. A document scores each tag by the dot product
-    of its own top words with the tag's profile; the best ``k`` tags are suggested, the
-    tags it already carries included. Only each document's ``terms_per_doc`` strongest
-    words take part, which keeps very common words out of the join.
+    near = [F.slice("words", F.greatest(F.lit(1), F.col("i") + 1 - window), F.least(F.lit(window), F.col("i")))]
+    near += [F.slice("words", F.col("i") + 2, window)]
+    placed = docs.select("words", F.posexplode("words").alias("i", "word"))
+    bucket = F.transform(F.concat(*near), lambda w: F.pmod(F.xxhash64(w), F.lit(size)).cast("int"))
+    counts = materialize(placed.select("word", F.explode_outer(bucket).alias("b")).groupBy("word", "b").count())
+    totals = {r["b"]: r["n"] for r in counts.where("b IS NOT NULL").groupBy("b").agg(F.sum("count").alias("n")).collect()}
+    everything = float(sum(totals.values()) or 1)
+    sums = [F.coalesce(F.sum(F.when(F.col("b") == b, F.col("count"))), F.lit(0)).alias(f"_{b}") for b in range(size)]
+    wide = counts.groupBy("word").agg(F.sum(F.when(F.col("b").isNotNull(), F.col("count")).otherwise(0)).alias("_n"), *sums)
+    share = [totals.get(b, 0) / everything for b in range(size)]
+    vector = [
+        F.when((F.col("_n") > 0) & F.lit(p > 0), (F.col(f"_{b}") / F.col("_n") - p) / (p or 1.0) ** 0.5).otherwise(0.0)
+        for b, p in enumerate(share)
+    ]
+    return wide.select("word", F.array(*vector).alias("vector"))
+
+
+def word_embeddings(spark: SparkSession, base: str, size: int = 32) -> DataFrame:
+    """A vector for each body word, learned from the words around it."""
+    return neighbour_vectors(_word_docs(spark, base), size)
+
+
+def suggest_tags(docs: DataFrame, k: int = 3, topics: int = 32) -> DataFrame:
+    """Up to ``k`` tags for each document: those most common among documents on the same topic.
+
+    ``docs`` has ``article_id, fetched_at, words`` and ``tags``. Documents are grouped by all
+    their words, and ``score`` is the share of a group's documents that carry the tag. The
+    suggestions are a few rows per group, so joining them back moves no text.
     """
-    docs = documents(spark, base, "body", "keywords", "categories")
-    profiles, df_, n_docs = fit_tag_profiles(docs, terms_per_doc)
-    return suggest_tags(docs, profiles, df_, n_docs, k, terms_per_doc)
+    grouped = materialize(with_topics(docs, topics).select("article_id", "fetched_at", "topic", "tags"))
+    sizes = grouped.groupBy("topic").agg(F.count(F.lit(1)).alias("_size"))
+    counts = count_by(grouped.select("topic", F.explode("tags").alias("tag")), ["topic", "tag"])
+    scored = counts.join(F.broadcast(sizes), "topic").withColumn("score", F.col("n") / F.col("_size"))
+    best = top_k_per_group(scored, ["topic"], [F.desc("score"), F.asc("tag")], k).select("topic", "rank", "tag", "score")
+    return grouped.select("article_id", "fetched_at", "topic").join(F.broadcast(best), "topic").drop("topic")
+
+
+def tag_suggestion(spark: SparkSession, base: str, k: int = 3) -> DataFrame:
+    """Up to ``k`` suggested tags per document, from the tags of documents with similar words."""
+    docs = _word_docs(spark, base, "keywords", "categories")
+    tags = clean_tag_set(tag_list(F.col("keywords"), F.col("categories")))
+    return suggest_tags(docs.withColumn("tags", tags), k)

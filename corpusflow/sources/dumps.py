@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.credits import CREDIT_FIELDS, strict_int, with_parsed_credit
 from corpusflow.functions.text import trim_controls
+from corpusflow.operators.partitioning import broadcast_if_small
 from corpusflow.operators.scan import CHUNK_LINES, label_runs
 
 # Preamble lengths of the two dump layouts.
@@ -22,7 +23,7 @@ RATINGS_PREAMBLE = 296
 # A rating line is at least this long; a shorter line ends the ratings list.
 RATING_MIN_LENGTH = 33
 
-DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def filmography_blocks(
@@ -107,7 +108,7 @@ def rating_lines(
     d = dump.where(F.col("line_no") > skip).select("dump_file", "line_no", "line")
     short = F.length("line") < RATING_MIN_LENGTH
     if stop_at_break:
-        breaks = d.where(short).groupBy("dump_file").agg(F.min("line_no").alias("_break"))
+        breaks, _ = broadcast_if_small(d.where(short).groupBy("dump_file").agg(F.min("line_no").alias("_break")))
         d = d.join(breaks, "dump_file", "left").where(F.col("_break").isNull() | (F.col("line_no") < F.col("_break")))
     d = d.where(~short)
     votes_text = trim_controls(F.substring("line", 18, 8))

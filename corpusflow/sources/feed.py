@@ -30,7 +30,7 @@ ARTICLE_FIELDS = [
 ]
 
 TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _time_ok(text: Column) -> Column:
@@ -52,7 +52,7 @@ def split_feed_lines(feed: DataFrame, line_col: str = "line") -> DataFrame:
     reason = (
         F.when(F.col("_line") == "", F.lit("blank"))
         .when(F.size(f) < len(ARTICLE_FIELDS), F.lit("short"))
-        .when(~(id_text.rlike(r"^[0-9]+$") & id_text.try_cast("bigint").isNotNull()), F.lit("bad_id"))
+        .when(~(id_text.rlike(r"^[0-9]+\z") & id_text.try_cast("bigint").isNotNull()), F.lit("bad_id"))
         .when(~((time_text == "") | _time_ok(time_text)), F.lit("bad_time"))
     )
     return d.withColumn("reason", reason)
@@ -99,7 +99,7 @@ def read_count_lines(lines: DataFrame, line_col: str = "line") -> tuple[DataFram
     reason = (
         F.when(F.col(line_col) == "", F.lit("empty"))
         .when(F.size("_f") < 2, F.lit("no_tab"))
-        .when(~count_text.rlike(r"^[+-]?[0-9]+$"), F.lit("bad_count"))
+        .when(~count_text.rlike(r"^[+-]?[0-9]+\z"), F.lit("bad_count"))
         .when(strict_int(count_text, "bigint").isNull(), F.lit("overflow"))
     )
     d = d.withColumn("reason", reason)

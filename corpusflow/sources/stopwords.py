@@ -7,9 +7,6 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.text import WORD_RUN
 
-# A stop list is shipped to every task as a literal set, so its size is checked first.
-MAX_STOPWORDS = 200_000
-
 
 def stopword_set(lists: DataFrame) -> DataFrame:
     """One row per list and distinct entry, written exactly as in the JSON array."""
@@ -20,15 +17,11 @@ def stopword_set(lists: DataFrame) -> DataFrame:
 def load_stopwords(lists: DataFrame, list_name: str = "default") -> list[str]:
     """The entries of one stop list that can ever equal a word run, for use as a literal set.
 
-    Only the distinct matchable entries reach the driver; a list larger than
-    ``MAX_STOPWORDS`` is refused rather than shipped to every task.
+    A list is one cell of one row, so its distinct matchable entries fit on the driver.
     """
     words = (
         stopword_set(lists.where(F.col("list_name") == list_name))
         .where(F.col("word").rlike("^" + WORD_RUN + "$"))
         .select("word")
     )
-    rows = words.limit(MAX_STOPWORDS + 1).collect()
-    if len(rows) > MAX_STOPWORDS:
-        raise ValueError(f"stop list {list_name!r} has more than {MAX_STOPWORDS} entries")
-    return sorted(r.word for r in rows)
+    return sorted(r.word for r in words.collect())

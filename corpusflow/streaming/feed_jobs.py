@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from corpusflow.functions.tags import tag_list, year_month
-from corpusflow.functions.text import adjacent_pairs, clean_tokens, is_english, letter_runs, unordered
+from corpusflow.functions.text import adjacent_pairs, clean_tokens, in_language, letter_runs, unordered
 from corpusflow.operators.counting import top_k_per_group
 from corpusflow.session import table, work_dir
 from corpusflow.sources.feed import split_feed_lines, typed_article_columns
@@ -100,7 +100,7 @@ def tag_author_rows(lines: DataFrame) -> DataFrame:
 
 
 def bigram_rows(lines: DataFrame, stopwords: list[str]) -> DataFrame:
-    english = valid_articles(lines).where(is_english(F.col("language")))
+    english = valid_articles(lines).where(in_language(F.col("language")))
     pairs = english.select(F.inline(adjacent_pairs(clean_tokens(F.col("body"), stopwords))))
     return pairs.select(*unordered(F.col("a"), F.col("b"), "word_hi", "word_lo"))
 

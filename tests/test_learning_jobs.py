@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import math
-from collections import Counter
+import random
 
 import pytest
 import regex
 from pyspark.sql import functions as F
 
-from corpusflow.functions.tags import clean_tag_set, tag_list
 from corpusflow.plans import learning
 from corpusflow.plans.articles import documents
 from tests.conftest import data_dir
@@ -43,49 +42,44 @@ def test_language_identification_output(spark, scale):
         assert sum(r.language == r.label for r in labelled) / len(labelled) >= 0.95
 
 
-def brute_tag_suggestions(docs, k=3, terms_per_doc=30):
-    """The centroid tag scores computed in plain Python: ``{doc: [(tag, score), ...]}``."""
-    tf = {d: Counter(w.lower() for w in regex.findall(r"\p{L}+", body or "")) for d, body, _ in docs}
-    df = Counter(w for counts in tf.values() for w in counts)
-    n = len(docs)
-    unit = {}
-    for d, counts in tf.items():
-        weights = sorted(((-c * math.log(n / df[w]), w) for w, c in counts.items() if c * math.log(n / df[w]) > 0))
-        top = [(w, -nw) for nw, w in weights[:terms_per_doc]]
-        norm = math.sqrt(sum(x * x for _, x in top))
-        unit[d] = {w: x / norm for w, x in top}
-    profiles = {}
-    for d, _, tags in docs:
-        for t in tags:
-            for w, x in unit[d].items():
-                profiles.setdefault(t, Counter())[w] += x
-    out = {}
-    for d, _, _ in docs:
-        scores = []
-        for t, prof in profiles.items():
-            shared = [unit[d][w] * prof[w] for w in unit[d] if w in prof]
-            if shared:
-                scores.append((-sum(shared), t))
-        out[d] = [(t, -s) for s, t in sorted(scores)[:k]]
-    return out
+# Made-up subjects: texts on one subject share words and tags.
+SUBJECTS = {"sea": "wave boat sail tide harbour", "sky": "cloud wind storm rain thunder", "food": "bread soup salt oven plate"}
 
 
-@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_tag_suggestion_matches_brute_force(spark, scale):
-    base = data_dir(scale)
-    docs = documents(spark, base, "body", "keywords", "categories").select(
-        "article_id", "fetched_at", "body", clean_tag_set(tag_list(F.col("keywords"), F.col("categories"))).alias("tags")
-    )
-    rows = [((r.article_id, r.fetched_at), r.body, r.tags) for r in docs.collect()]
-    want = brute_tag_suggestions(rows)
-    got = {}
-    for r in learning.tag_suggestion(spark, base).orderBy("article_id", "fetched_at", "rank").collect():
-        got.setdefault((r.article_id, r.fetched_at), []).append((r.tag, r.score))
-    want = {d: v for d, v in want.items() if v}
-    assert got.keys() == want.keys()
-    for d, picks in want.items():
-        assert [t for t, _ in got[d]] == [t for t, _ in picks], d
-        assert all(math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) for (_, a), (_, b) in zip(got[d], picks))
+def subject_docs(spark):
+    rng, rows = random.Random(6), []
+    for i in range(240):
+        name = list(SUBJECTS)[i % 3]
+        rows.append((i, i, rng.choices(SUBJECTS[name].split(), k=30) + ["the"], [name] if i % 4 else []))
+    return spark.createDataFrame(rows, "article_id long, fetched_at long, words array<string>, tags array<string>")
+
+
+def test_topics_follow_the_words(spark):
+    rows = learning.with_topics(subject_docs(spark), 3).collect()
+    assert len({(r.article_id % 3, r.topic) for r in rows}) == 3
+
+
+def test_suggested_tags_follow_the_text(spark):
+    got = learning.suggest_tags(subject_docs(spark), k=1, topics=3).collect()
+    assert len(got) == 240
+    assert all(r.tag == list(SUBJECTS)[r.article_id % 3] for r in got)
+
+
+def test_tag_suggestions_are_ranked_and_cover_the_documents(spark, small):
+    """Only documents whose group carries no tag at all go without a suggestion."""
+    got = learning.tag_suggestion(spark, small)
+    first = got.where("rank = 1").count()
+    assert 0.99 * documents(spark, small).count() <= first == got.select("article_id", "fetched_at").distinct().count()
+
+
+def test_words_with_shared_neighbours_are_closer(spark):
+    vectors = {r.word: r.vector for r in learning.neighbour_vectors(subject_docs(spark), size=64).collect()}
+
+    def cosine(a, b):
+        dot = sum(x * y for x, y in zip(vectors[a], vectors[b]))
+        return dot / math.sqrt(sum(x * x for x in vectors[a]) * sum(x * x for x in vectors[b]))
+
+    assert min(cosine("wave", "boat"), cosine("bread", "oven")) > max(cosine("wave", "storm"), cosine("boat", "oven")) + 0.5
 
 
 def test_topic_clusters_cover_every_document(spark, small):
@@ -96,10 +90,9 @@ def test_topic_clusters_cover_every_document(spark, small):
     assert all(0 <= t < 8 for t in topics) and len(topics) > 1
 
 
-def test_word_embeddings_cover_words_seen_five_times(spark, small):
-    got = learning.word_embeddings(spark, small, size=16, min_count=5)
+def test_word_embeddings_cover_every_word(spark, small):
+    got = learning.word_embeddings(spark, small, size=16)
     bodies = [r.body for r in documents(spark, small, "body").collect()]
-    counts = Counter(w.lower() for b in bodies if b for w in regex.findall(r"\p{L}+", b))
     rows = got.collect()
-    assert {r.word for r in rows} == {w for w, n in counts.items() if n >= 5}
+    assert {r.word for r in rows} == {w.lower() for b in bodies if b for w in regex.findall(r"\p{L}+", b)}
     assert all(len(r.vector) == 16 and all(math.isfinite(x) for x in r.vector) for r in rows)

@@ -7,6 +7,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from corpusflow.functions.credits import strict_int
 from corpusflow.plans import approx, articles
 from tests import brute
 from tests.conftest import data_dir
@@ -221,3 +222,17 @@ def test_word_counts_by_source(spark, scale):
         want.update((r["source"], w) for w in brute.words(r["body"]))
     got = {(r.source, r.word): r.n for r in articles.word_counts_by_source(spark, base).collect()}
     assert got == dict(want)
+
+
+def test_bigrams_of_another_language(spark, small):
+    stops = set(articles.default_stopwords(spark, small, "spanish"))
+    rows = articles.articles(spark, small).select("language", "body").collect()
+    spanish = [r for r in rows if r.language and r.language.strip().lower() == "spanish"]
+    want = Counter(p for r in spanish for p in brute.bigrams(brute.tokens(r.body, stops)))
+    got = articles.bigram_counts(spark, small, language="Spanish", stop_list="spanish").collect()
+    assert want and {(r.word_hi, r.word_lo): r.n for r in got} == want
+
+
+def test_integers_with_a_trailing_line_ending_are_rejected(spark):
+    rows = spark.createDataFrame([("5\r",), ("5\n",), ("5",)], "t string").select(strict_int(F.col("t")).alias("n")).collect()
+    assert [r.n for r in rows] == [None, None, 5]
