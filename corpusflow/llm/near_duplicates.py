@@ -7,10 +7,10 @@ keeps its earliest dart on the text's elements. Two texts agree in a coordinate
 probability equal to their weighted Jaccard similarity, and a text throws only as many darts
 as fill the signature, however long it is.
 
-Texts that agree in all coordinates of a band are candidates. To avoid comparing all pairs of
-a large bucket, each member is compared with the few members that sit in the largest buckets
-overall, which are the texts that the others were copied from. Candidates are confirmed on
-their exact sets of windows, and linked texts form a class.
+Texts that agree in all coordinates of a band share a bucket. Its members are first compared
+with the few that sit in the largest buckets overall, which are the texts that the others were
+copied from. Only members that this leaves in different classes are compared further, until no
+pair of a bucket is open. Links are confirmed on the exact sets of windows.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ BANDS = 24
 BAND_WIDTH = 6
 SIMILARITY = 0.8
 
-#: Members of a bucket that all its members are compared with.
+#: Members of a bucket that the others are compared with in the first round.
 CENTRES = 8
 
 #: Height of the lowest band of ranks; each later band reaches twice as high as the one before.
@@ -147,49 +147,76 @@ def window_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
     return pd.Series([jaccard(a, b) for a, b in zip(left, right, strict=True)], dtype=float)
 
 
-def candidate_pairs(bands: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` to compare, from ``doc_id, band`` rows: members with their bucket's centres."""
+def shared_buckets(bands: DataFrame) -> DataFrame:
+    """``band, doc_id, pull`` of the buckets with two texts or more; ``pull`` is the size of all the text's buckets."""
     sizes = materialize(bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
     shared = materialize(bands.join(sizes, "band"))
-    central = materialize(shared.groupBy("doc_id").agg(F.sum("n").alias("pull")))
-    ranked = shared.select("doc_id", "band").join(central, "doc_id")
-    centres = top_k_per_group(ranked, ["band"], [F.desc("pull"), F.asc("doc_id")], CENTRES)
-    centres = materialize(centres.select("band", F.col("doc_id").alias("centre")))
-    pairs = shared.join(centres, "band").where(F.col("doc_id") != F.col("centre"))
-    return pairs.select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
+    pull = materialize(shared.groupBy("doc_id").agg(F.sum("n").alias("pull")))
+    return materialize(shared.select("band", "doc_id").join(pull, "doc_id"))
+
+
+def confirmed_links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """The pairs ``src, dst`` whose sets of windows are similar enough."""
+    left = sets.select(F.col("doc_id").alias("src"), F.col("windows").alias("_left"))
+    right = sets.select(F.col("doc_id").alias("dst"), F.col("windows").alias("_right"))
+    both = pairs.join(left, "src").join(right, "dst")
+    return materialize(both.where(window_similarity("_left", "_right") >= similarity).select("src", "dst"))
+
+
+def linked_classes(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``node, component``: the texts of all buckets with the smallest id that links lead to.
+
+    Each round picks centres in every bucket and compares them with its members of other
+    classes, then merges the classes that links join. Centres then leave their bucket, as they
+    have met all its members. A bucket is done when the members left in it share a class. Centres
+    never come from a bucket's largest class, so copies of one text are done after one round,
+    and later rounds take more centres at a time.
+    """
+    nodes = materialize(members.select(F.col("doc_id").alias("node")).distinct())
+    classes = nodes.withColumn("component", F.col("node"))
+    centres_per_bucket = CENTRES
+    while True:
+        placed = materialize(members.join(classes, F.col("doc_id") == F.col("node")).drop("node"))
+        parts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.max("pull").alias("pull"))
+        largest = F.max_by("component", F.struct("n", -F.col("pull"), "component")).alias("largest")
+        split = parts.groupBy("band").agg(largest, F.count(F.lit(1)).alias("parts")).where(F.col("parts") > 1)
+        placed = materialize(placed.join(materialize(split.drop("parts")), "band"))
+        if placed.isEmpty():
+            return classes
+        outside = placed.where(F.col("component") != F.col("largest"))
+        centres = top_k_per_group(outside, ["band"], [F.desc("pull"), F.asc("doc_id")], centres_per_bucket)
+        centres = materialize(centres.select("band", F.col("doc_id").alias("centre"), F.col("component").alias("other")))
+        met = placed.join(centres, "band").where(F.col("component") != F.col("other"))
+        pairs = materialize(met.select(F.least("doc_id", "centre").alias("src"), F.greatest("doc_id", "centre").alias("dst")).distinct())
+        links = confirmed_links(pairs, sets, similarity)
+        known = classes.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+        classes = connected_components(nodes, known.unionByName(links))
+        gone = centres.select("band", F.col("centre").alias("doc_id"))
+        members = placed.select("band", "doc_id", "pull").join(gone, ["band", "doc_id"], "left_anti")
+        centres_per_bucket *= 4
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``doc_id, class_id, n_links``: each document, the smallest id in its class and its links.
+    """``doc_id, class_id``: each document and the smallest id in its class.
 
     ``docs`` has ``doc_id, text``. Texts with the same words share a class. Different texts
-    are linked if their sets of five-word windows have a Jaccard similarity of at least
-    ``similarity``; ``n_links`` counts the confirmed links of the document's text to
-    different texts. A text without words is alone in its class. Rows with a null id are
-    left out, and repeated rows give one result.
+    are linked if they share a bucket and their sets of five-word windows have a Jaccard
+    similarity of at least ``similarity``; links join classes. A text without words is alone in
+    its class. Rows with a null id are left out, and repeated rows give one result.
     """
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
     sketched = materialize(docs.mapInPandas(_sketch, "doc_id long, words binary, bands array<long>"))
     first = F.min_by(F.struct("doc_id", "bands"), "doc_id")
     texts = materialize(sketched.groupBy("words").agg(first.alias("first")).select("words", "first.doc_id", "first.bands"))
-    pairs = materialize(candidate_pairs(texts.select("doc_id", F.explode("bands").alias("band"))))
-    compared = materialize(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
-    sets = materialize(window_sets(docs, compared))
-    left = sets.select(F.col("doc_id").alias("a"), F.col("windows").alias("_left"))
-    right = sets.select(F.col("doc_id").alias("b"), F.col("windows").alias("_right"))
-    both = pairs.join(left, "a").join(right, "b")
-    links = materialize(both.where(window_similarity("_left", "_right") >= similarity).select("a", "b"))
-    ends = links.select(F.explode(F.array("a", "b")).alias("node"))
-    n_links = ends.groupBy("node").agg(F.count(F.lit(1)).alias("n_links"))
-    joined = connected_components(ends, links.toDF("src", "dst")).join(n_links, "node")
-    named = texts.select("words", F.col("doc_id").alias("node")).join(joined, "node", "left")
-    named = materialize(
-        named.select("words", F.coalesce("component", "node").alias("class_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    )
-    members = sketched.select("doc_id", "words").join(named, "words").select("doc_id", "class_id", "n_links")
+    members = shared_buckets(texts.select("doc_id", F.explode("bands").alias("band")))
+    sets = materialize(window_sets(docs, members.select("doc_id").distinct()))
+    classes = linked_classes(members, sets, similarity)
+    named = texts.select("words", F.col("doc_id").alias("node")).join(classes, "node", "left")
+    named = materialize(named.select("words", F.coalesce("component", "node").alias("class_id")))
+    found = sketched.select("doc_id", "words").join(named, "words").select("doc_id", "class_id")
     wordless = docs.select("doc_id").join(sketched.select("doc_id"), "doc_id", "left_anti")
-    alone = wordless.select("doc_id", F.col("doc_id").alias("class_id"), F.lit(0).cast("long").alias("n_links"))
-    return members.unionByName(alone).dropDuplicates(["doc_id"])
+    alone = wordless.select("doc_id", F.col("doc_id").alias("class_id"))
+    return found.unionByName(alone).dropDuplicates(["doc_id"])
 
 
 def document_classes(spark: SparkSession, base: str) -> DataFrame:
