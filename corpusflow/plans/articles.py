@@ -110,6 +110,18 @@ def word_document_frequency(spark: SparkSession, base: str) -> DataFrame:
     return count_by(pairs, ["word"], name="df")
 
 
+def article_word_index(spark: SparkSession, base: str) -> DataFrame:
+    """The documents that hold each lower-cased word, with the word's places there, counted from 1."""
+    runs = documents(spark, base, "body").select("article_id", "fetched_at", F.posexplode(letter_runs(F.col("body"))).alias("i", "run"))
+    places = runs.select(F.lower("run").alias("word"), "article_id", "fetched_at", (F.col("i") + 1).alias("place"))
+    return places.groupBy("word", "article_id", "fetched_at").agg(F.array_sort(F.collect_list("place")).alias("positions"))
+
+
+def write_article_word_index(spark: SparkSession, base: str, out: str) -> None:
+    """Write the word index into the new folder ``out``, in word order, so that a lookup skips most of it."""
+    article_word_index(spark, base).orderBy("word", "article_id").write.mode("errorifexists").parquet(out)
+
+
 def tfidf_top_terms(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     """The ``k`` highest tf-idf words of each document, ``tf * ln(N / df)``.
 
@@ -258,6 +270,26 @@ def bigram_top_partners(spark: SparkSession, base: str, k: int = 3) -> DataFrame
     return top.select("word", "rank", "partner", "n")
 
 
+def language_phrases(spark: SparkSession, base: str, language: str = "spanish", stop_list: str = "spanish") -> DataFrame:
+    """Ordered neighbouring words that stand together more often than chance in one language's documents.
+
+    ``strength`` is ``n * ln(n * N / (n_first * n_second))`` over all ``N`` pairs. The counts are
+    checkpointed before they are joined, so Spark can split a word that starts or ends many pairs.
+    """
+    docs = rows_in_language(spark, base, language).select("article_id", "fetched_at", "body").dropDuplicates(["article_id", "fetched_at"])
+    tokens = clean_tokens(F.col("body"), default_stopwords(spark, base, stop_list))
+    pairs = docs.select(F.inline(adjacent_pairs(tokens))).toDF("first", "second")
+    counts = materialize(count_by(pairs, ["first", "second"]))
+    firsts = materialize(counts.groupBy("first").agg(F.sum("n").alias("n_first")))
+    seconds = materialize(counts.groupBy("second").agg(F.sum("n").alias("n_second")))
+    whole = counts.select(F.sum("n").alias("n")).first()["n"] or 0
+    exact = {c: F.col(c).cast("decimal(18,0)") for c in ("n", "n_first", "n_second")}
+    together, chance = exact["n"] * F.lit(whole).cast("decimal(18,0)"), exact["n_first"] * exact["n_second"]
+    kept = counts.join(firsts, "first").join(seconds, "second").where(together > chance)
+    strength = F.col("n") * F.ln(together.cast("double") / chance.cast("double"))
+    return kept.select("first", "second", "n", strength.alias("strength"))
+
+
 def stopword_set(spark: SparkSession, base: str) -> DataFrame:
     """One row per stop list and distinct entry, as written."""
     return stoplists.stopword_set(table(spark, base, "stopword_lists"))

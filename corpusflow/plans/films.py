@@ -8,7 +8,7 @@ is far larger than the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusflow.functions.credits import CREDIT_FIELDS, clean_credit_columns, kind_order
@@ -146,6 +146,14 @@ def actor_credit_counts_by_kind(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def actor_kind_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each production kind among an actor's distinct productions, to tell film from series actors."""
+    made = credits(spark, base).select("actor", "kind", *FILM_KEY).distinct()
+    counts = made.groupBy("actor", "kind").agg(F.count(F.lit(1)).alias("productions"))
+    total = F.sum("productions").over(Window.partitionBy("actor"))  # one row per kind
+    return counts.withColumn("share", F.col("productions") / total)
+
+
 def films_per_year_by_kind(spark: SparkSession, base: str) -> DataFrame:
     """Distinct productions and credits per release year and kind."""
     c = credits(spark, base)

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusflow.operators.counting import with_global_position
-from corpusflow.plans.films import FILM_KEY, nest_sorted_credits, theatrical
-from corpusflow.session import table
+from corpusflow.plans.films import FILM_KEY, THEATRICAL, credits, nest_sorted_credits, theatrical
+from corpusflow.session import materialize, table
 from corpusflow.sources import dumps, feed
-from corpusflow.functions.credits import with_parsed_credit
+from corpusflow.functions.credits import CREDIT_FIELDS, with_parsed_credit
 from corpusflow.sources.sinks import placeholder, write_lines, write_quarantine
 
 
@@ -64,7 +64,12 @@ def write_filmography_ingest(spark: SparkSession, base: str, out: str, full_key:
     Both are Parquet in new folders. The labelled, parsed lines are kept for the two writes,
     so the dump is labelled once.
     """
-    parsed = with_parsed_credit(dumps.filmography_blocks(filmography_dump(spark, base)), "credit").persist()
+    write_dump_credits(filmography_dump(spark, base), out, full_key)
+
+
+def write_dump_credits(dump: DataFrame, out: str, full_key: bool = False) -> None:
+    """As ``write_filmography_ingest``, for the lines of any filmography dump."""
+    parsed = with_parsed_credit(dumps.filmography_blocks(dump), "credit").persist()
     try:
         credits, rejects = dumps.split_parsed_credits(parsed, full_key)
         write_quarantine(rejects, f"{out}/quarantine")
@@ -181,3 +186,83 @@ def actor_rating_summary(spark: SparkSession, base: str) -> DataFrame:
     weighted = F.when(F.col("votes") != 0, F.col("_weighted") / F.col("votes"))
     return out.select("actor", "rated_films", "votes", weighted.alias("weighted_score"))
 
+
+def best_rating() -> F.Column:
+    """The rating of a production that counts: most votes, then the smallest file and line."""
+    return F.min(F.struct((-F.col("votes")).alias("_fewest"), "dump_file", "line_no", "votes", "score"))
+
+
+def rating_votes_by_kind(spark: SparkSession, base: str) -> DataFrame:
+    """Rated productions, votes and vote-weighted score per production kind."""
+    rated = ingest_ratings(spark, base).where(F.col("kind").isNotNull())
+    films = rated.groupBy("kind", *FILM_KEY).agg(
+        F.sum("votes").alias("votes"), F.sum(F.col("score") * F.col("votes")).alias("_weighted")
+    )
+    kinds = films.groupBy("kind").agg(
+        F.count(F.lit(1)).alias("productions"), F.sum("votes").alias("votes"), F.sum("_weighted").alias("_weighted")
+    )
+    weighted = F.when(F.col("votes") != 0, F.col("_weighted") / F.col("votes"))
+    return kinds.select("kind", "productions", "votes", weighted.alias("weighted_score"))
+
+
+def top_rated_films(spark: SparkSession, base: str, k: int = 250, m: int = 1000) -> DataFrame:
+    """The ``k`` best-rated theatrical films, each score drawn towards the mean as if by ``m`` average votes."""
+    rated = ingest_ratings(spark, base).where((F.col("kind") == THEATRICAL) & (F.col("votes") >= 1))
+    films = materialize(rated.groupBy(*FILM_KEY).agg(best_rating().alias("_r")).select(*FILM_KEY, "_r.votes", "_r.score"))
+    mean = films.select(F.avg("score").alias("c")).first()["c"]
+    weighted = (F.col("votes") * F.col("score") + F.lit(m) * F.lit(mean)) / (F.col("votes") + F.lit(m))
+    order = [F.desc("weighted"), F.desc("votes"), *FILM_KEY]
+    top = films.withColumn("weighted", weighted).orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *FILM_KEY, "votes", "score", "weighted")
+
+
+def dump_credits(spark: SparkSession, base: str) -> DataFrame:
+    """``actor`` and the credit fields of every filmography dump credit that parses."""
+    parsed = with_parsed_credit(filmography_blocks(spark, base), "credit")
+    return parsed.where("parsed").select("actor", *CREDIT_FIELDS)
+
+
+def film_catalogue(spark: SparkSession, base: str) -> DataFrame:
+    """Every production of the two dumps with its cast and its best-voted rating, either of which may be missing.
+
+    Credits and ratings are stacked and grouped once, so missing key fields match each other.
+    """
+    key = [*FILM_KEY, "kind"]
+    rated = ingest_ratings(spark, base).where(F.col("kind").isNotNull() & F.col("episode").isNull())
+    ratings = rated.groupBy(*key).agg(best_rating().alias("_r"))
+    cast = dump_credits(spark, base).select(*key, "actor")
+    both = cast.unionByName(ratings, allowMissingColumns=True)
+    films = both.groupBy(*key).agg(F.array_sort(F.collect_set("actor")).alias("actors"), F.min("_r").alias("_r"))
+    return films.select(*key, "actors", "_r.votes", "_r.score")
+
+
+def write_film_catalogue(spark: SparkSession, base: str, out: str) -> None:
+    """Write the film catalogue as Parquet into the new folder ``out``."""
+    film_catalogue(spark, base).write.mode("errorifexists").parquet(out)
+
+
+def credit_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Credits that the filmography dump adds to the stored credits table, and those it no longer holds."""
+    fields = ["actor", *CREDIT_FIELDS]
+    stored = credits(spark, base).select(*fields, F.lit(False).alias("new"))
+    sides = stored.unionByName(dump_credits(spark, base).withColumn("new", F.lit(True)))
+    found = sides.groupBy(*fields).agg(F.min("new").alias("_all_new"), F.max("new").alias("_any_new"))
+    change = F.when(F.col("_any_new"), F.lit("added")).otherwise(F.lit("dropped"))
+    return found.where(F.col("_all_new") == F.col("_any_new")).select(change.alias("change"), *fields)
+
+
+def merge_article_feed(spark: SparkSession, base: str) -> DataFrame:
+    """The newest version of each article among the stored articles and the valid feed lines.
+
+    On equal fetch times a feed line wins over a stored row, and the later feed line over an
+    earlier one. An unknown time counts as oldest.
+    """
+    stored = table(spark, base, "articles").select(*feed.ARTICLE_FIELDS)
+    records = ingest_article_feed(spark, base).unionByName(stored, allowMissingColumns=True)
+    newest = F.max_by(F.struct(*feed.ARTICLE_FIELDS), F.struct("fetched_at", "feed_file", "line_no"))
+    return records.groupBy("article_id").agg(newest.alias("_a")).select("_a.*")
+
+
+def write_merged_articles(spark: SparkSession, base: str, out: str) -> None:
+    """Write the merged articles as Parquet into the new folder ``out``."""
+    merge_article_feed(spark, base).write.mode("errorifexists").parquet(out)

@@ -18,7 +18,7 @@ from corpusflow.functions.tags import (
     tag_list,
     year_month,
 )
-from corpusflow.functions.text import language_label
+from corpusflow.functions.text import language_label, trim_controls
 from corpusflow.operators.counting import count_by, top_k_per_group, with_global_position
 from corpusflow.session import table
 
@@ -194,3 +194,17 @@ def tag_first_last_month(spark: SparkSession, base: str) -> DataFrame:
         F.max("year_month").alias("last_month"),
         F.count(F.lit(1)).alias("months"),
     )
+
+
+def tag_spellings(spark: SparkSession, base: str) -> DataFrame:
+    """Each tag as written with ``main_tag``, the most common spelling among tags equal but for case and outer spaces.
+
+    Ties go to the smallest spelling by code point. Empty tags and ``null`` are left out.
+    """
+    tags = count_by(tagged_articles(spark, base).select(F.explode("tags").alias("tag")), ["tag"])
+    plain = trim_controls(F.col("tag"))
+    tags = tags.select("tag", "n", plain.alias("plain"), F.lower(plain).alias("same"))
+    tags = tags.where(~F.col("same").isin("", MISSING_TAG))
+    spellings = tags.groupBy("same", "plain").agg(F.sum("n").alias("n"))
+    main = spellings.groupBy("same").agg(F.min_by("plain", F.struct(-F.col("n"), "plain")).alias("main_tag"))
+    return tags.join(main, "same").select("tag", "main_tag", "n")

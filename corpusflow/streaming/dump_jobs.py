@@ -1,68 +1,39 @@
 """Streaming ingestion of filmography dump lines that arrive in any order.
 
 A block can only be assembled once its lines are known, and lines of one block may
-arrive in different micro-batches. Each batch therefore lands its raw lines, then
-re-derives the credits of the files it touched from all lines landed so far, and
-replaces those files' partitions of the credits table. Untouched files are never
-rewritten, and a replayed batch rewrites the same partitions with the same rows.
+arrive in different micro-batches. Each batch therefore only lands its raw lines, and the
+credits are derived once from all landed lines when the input is drained. A replayed
+batch replaces its own lines.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from corpusflow.plans.ingest import write_dump_credits
 from corpusflow.session import work_dir
-from corpusflow.sources.dumps import FILMOGRAPHY_PREAMBLE, ingest_filmographies
-from corpusflow.streaming.runner import batch_folder, read_output, read_stream, run_to_end, start
+from corpusflow.streaming.runner import read_output, read_stream, run_to_end, start, write_batch
 
 DUMP_SCHEMA = "dump_file string, line_no bigint, line string"
-CREDIT_SCHEMA = (
-    "line_no bigint, actor string, title string, year int, title_no string, kind string, "
-    "episode string, billing int, role string, dump_file string"
-)
 
 
 def dump_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:
     return read_stream(spark, base, "filmography_dump", DUMP_SCHEMA, max_files_per_trigger)
 
 
-def start_dump_ingest(lines: DataFrame, out: str, checkpoint: str, skip: int = FILMOGRAPHY_PREAMBLE) -> StreamingQuery:
-    """Land dump lines under ``<out>/lines`` and keep ``<out>/credits`` and ``<out>/rejects`` current."""
+def start_dump_ingest(lines: DataFrame, out: str, checkpoint: str) -> StreamingQuery:
+    """Land dump lines under ``<out>/lines``, each batch in its own folder."""
+    return start(lines, lambda batch, batch_id: write_batch(batch, out, "lines", batch_id), checkpoint)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(batch_folder(out, "lines", batch_id))
-        touched = batch.select("dump_file").distinct()
-        landed = read_output(spark, out, "lines", DUMP_SCHEMA).join(touched, "dump_file", "left_semi")
-        credits, rejects = ingest_filmographies(landed.drop("batch"), skip)
-        writer_conf = "spark.sql.sources.partitionOverwriteMode"
-        previous = spark.conf.get(writer_conf)
-        spark.conf.set(writer_conf, "dynamic")
-        try:
-            credits.write.mode("overwrite").partitionBy("dump_file").parquet(f"{out}/credits")
-            rejects.write.mode("overwrite").partitionBy("dump_file").parquet(f"{out}/rejects")
-        finally:
-            spark.conf.set(writer_conf, previous)
 
-    return start(lines, write, checkpoint)
-
-
-def ingested_credits(spark: SparkSession, out: str) -> DataFrame:
-    try:
-        c = spark.read.schema(CREDIT_SCHEMA).parquet(f"{out}/credits")
-    except Exception as err:
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        c = spark.createDataFrame([], CREDIT_SCHEMA)
-    return c.select(
-        "dump_file", "line_no", "actor", "title", "year", "title_no", "kind", "episode", "billing", "role"
-    )
+def landed_lines(spark: SparkSession, out: str) -> DataFrame:
+    return read_output(spark, out, "lines", DUMP_SCHEMA).drop("batch")
 
 
 def stream_dump_ingest(spark: SparkSession, base: str) -> DataFrame:
-    """Ingest the filmography dump as a stream of lines into the typed credits table."""
+    """Ingest the filmography dump as a stream of lines into a typed credits table and a quarantine."""
     out = work_dir(spark, "dump-ingest")
     run_to_end(start_dump_ingest(dump_stream(spark, base), out, f"{out}/_checkpoint"))
-    return ingested_credits(spark, out)
+    write_dump_credits(landed_lines(spark, out), f"{out}/tables")
+    return spark.read.parquet(f"{out}/tables/credits")

@@ -14,6 +14,7 @@ import pytest
 import regex
 from pyspark.sql import functions as F
 
+from corpusflow.plans import ingest
 from corpusflow.session import table
 from corpusflow.sources import dumps, feed
 from corpusflow.streaming import dump_jobs, feed_jobs
@@ -94,5 +95,18 @@ def test_stream_dump_ingest_with_blocks_split_between_arrivals(spark, scratch, s
         spark, data_dir(scale), "filmography_dump", scratch,
         lambda src, o, c: dump_jobs.start_dump_ingest(dump_jobs.dump_stream(spark, src), o, c),
     )
-    want = dumps.ingest_filmographies(dump)[0]
-    assert spark_rows(dump_jobs.ingested_credits(spark, out)) == spark_rows(want)
+    ingest.write_dump_credits(dump_jobs.landed_lines(spark, out), f"{out}/tables")
+    for part, want in zip(("credits", "quarantine"), dumps.ingest_filmographies(dump), strict=True):
+        assert spark_rows(spark.read.parquet(f"{out}/tables/{part}")) == spark_rows(want)
+
+
+def test_a_credit_line_that_arrives_before_its_actor_leaves_no_stale_credit(spark, scratch):
+    """Line 242 comes first and looks like a credit; with lines 240 and 241 it is the actor of an empty block."""
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    for lines in [(242, "Harbor (1999)")], [(240, "Roe, Lee"), (241, "")]:
+        part = spark.createDataFrame([("d", n, text) for n, text in lines], dump_jobs.DUMP_SCHEMA)
+        part.write.mode("append").parquet(os.path.join(source, "filmography_dump.parquet"))
+        run_to_end(dump_jobs.start_dump_ingest(dump_jobs.dump_stream(spark, source), out, os.path.join(scratch, "ckpt")))
+    ingest.write_dump_credits(dump_jobs.landed_lines(spark, out), f"{out}/tables")
+    assert spark.read.parquet(f"{out}/tables/credits").count() == 0
+    assert spark.read.parquet(f"{out}/tables/quarantine").count() == 0
