@@ -52,6 +52,11 @@ def cast_lines(casts: DataFrame) -> DataFrame:
     return casts.select(F.concat(key, F.lit("\t"), F.array_join("actors", "\t")).alias("line"))
 
 
+def write_film_casts(spark: SparkSession, base: str, out: str) -> None:
+    """Write the cast of each theatrical film as one text line into the new folder ``out``."""
+    write_lines(cast_lines(film_casts(spark, base)), out)
+
+
 def sort_key_columns(keys: list[str]) -> list[F.Column]:
     """Sort keys for credits: kinds by production order (then any other text), nulls first."""
     cols = []

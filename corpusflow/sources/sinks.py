@@ -52,3 +52,19 @@ def write_keyed_text(
 def write_quarantine(rejects: DataFrame, path: str) -> None:
     """Store rejected rows, with their reason, as Parquet in a new folder."""
     rejects.write.mode("errorifexists").parquet(path)
+
+
+def write_counts(counts: DataFrame, path: str) -> None:
+    """Write the result of any counting job as ``key<TAB>n`` lines into a new folder.
+
+    The key is every column but ``n``. Ranked results are written in rank order, without the rank.
+    """
+    places = [c for c in ("rank", "pos", "position") if c in counts.columns]
+    keys = [c for c in counts.columns if c not in ("n", *places)]
+    write_keyed_text(counts, path, keys, "n", order_by=places or None)
+
+
+def write_with_quarantine(rows: DataFrame, rejects: DataFrame, path: str) -> None:
+    """Store typed rows in ``<path>/table`` and what was rejected, with its reason, in ``<path>/quarantine``."""
+    write_quarantine(rejects, f"{path}/quarantine")
+    rows.write.mode("errorifexists").parquet(f"{path}/table")
