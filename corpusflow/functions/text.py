@@ -21,10 +21,8 @@ PUNCTUATION_MARKS = ".¿?\"',-–—!¡:;()[]{}/\\#%+~*^`¨´$&=_<>”’…“"
 LINE_CONTROLS = "\t\r\n"
 
 # A word run for stop-word matching: a letter or digit, then letters, digits and
-# non-spacing marks. The second branch covers every other character, so the two
-# branches together split a text into consecutive runs without gaps.
+# non-spacing marks.
 WORD_RUN = r"[\p{L}\p{Nd}][\p{L}\p{Nd}\p{Mn}]*"
-RUN_SPLIT = WORD_RUN + r"|[^\p{L}\p{Nd}]+"
 
 # Characters U+0000 to U+0020, the set removed by trimming.
 CONTROL_AND_SPACE = "".join(chr(c) for c in range(0x21))

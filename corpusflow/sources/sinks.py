@@ -15,13 +15,6 @@ def placeholder(col: Column, missing: str = "null") -> Column:
     return F.coalesce(col.cast("string"), F.lit(missing))
 
 
-def keyed_lines(df: DataFrame, keys: list[str], value: Column | str, key_sep: str = "###") -> DataFrame:
-    """One ``line`` per row: the keys joined by ``key_sep``, a tab, then the value."""
-    value_col = F.col(value) if isinstance(value, str) else value
-    key_text = F.concat_ws(key_sep, *[placeholder(F.col(k)) for k in keys])
-    return df.select(F.concat(key_text, F.lit("\t"), placeholder(value_col)).alias("line"))
-
-
 def write_lines(lines: DataFrame, path: str, order_by: list[str] | None = None) -> None:
     """Write a one-column ``line`` DataFrame as text files into a new folder.
 

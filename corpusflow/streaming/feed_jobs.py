@@ -27,7 +27,6 @@ ARTICLE_SCHEMA = (
     "categories string, language string, source string, published string, url string, section string, "
     "fetched_at timestamp_ntz, summary string, rights string, body string"
 )
-QUARANTINE_SCHEMA = "feed_file string, line_no bigint, line string, reason string"
 
 
 def feed_stream(spark: SparkSession, base: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import AnalysisException
 
-from corpusflow.plans import articles, films, tags
+from corpusflow.plans import articles, films, ingest, tags
 from corpusflow.session import table
 from corpusflow.sources import dumps, feed
 from corpusflow.sources.sinks import write_counts, write_with_quarantine
@@ -45,3 +45,16 @@ def test_rejects_are_stored_with_their_reason(spark, odd, scratch, name, read):
     assert spark.read.parquet(f"{scratch}/{name}/table").count() == rows.count()
     stored = spark.read.parquet(f"{scratch}/{name}/quarantine")
     assert stored.count() == rejects.count() and stored.where("reason IS NULL").isEmpty()
+
+
+def test_content_of_rating_lines(spark, scratch):
+    """A full film, an episode with missing values, and a title that names no film; all made up."""
+    titles = ["Harbor (2005/II) (V)", '"Night Desk" (????) {Opening (#1.1)}', "Harbor"]
+    lines = [("d", 297 + i, f"{'':6}0000012210 {1500 + i:>8} {7.5:>5} {t}") for i, t in enumerate(titles)]
+    spark.createDataFrame(lines, "dump_file string, line_no long, line string").write.parquet(f"{scratch}/ratings_dump.parquet")
+    ingest.write_ratings_text(spark, scratch, f"{scratch}/out")
+    assert sorted(in_file_order(spark, f"{scratch}/out")) == [
+        "0000012210\t1500\t7.5\tHarbor\t2005\tII\tVIDEO_MOVIE\tnull\t-1\tnull",
+        "0000012210\t1501\t7.5\tNight Desk\t-1\tnull\tTV_SERIES\tOpening (#1.1)\t-1\tnull",
+        "0000012210\t1502\t7.5\tnull",
+    ]
