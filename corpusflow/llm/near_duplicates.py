@@ -9,8 +9,8 @@ as fill the signature, however long it is.
 
 Texts that agree in all coordinates of a band share a bucket. Its members are first compared
 with the few that sit in the largest buckets overall, which are the texts that the others were
-copied from. Only members that this leaves in different classes are compared further, until no
-pair of a bucket is open. Links are confirmed on the exact sets of windows.
+copied from. Members that this leaves in different classes are compared further if they
+deviate from a centre in the same way, until no pair is open. Links are confirmed on the exact sets of windows.
 """
 
 from __future__ import annotations
@@ -163,37 +163,117 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, similarity: float) -> Dat
     return materialize(both.where(window_similarity("_left", "_right") >= similarity).select("src", "dst"))
 
 
+def open_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members of buckets with two classes or more, with their class and the bucket's largest one."""
+    placed = materialize(members.join(classes, F.col("doc_id") == F.col("node")).drop("node"))
+    parts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.max("pull").alias("pull"))
+    largest = F.max_by("component", F.struct("n", -F.col("pull"), "component")).alias("largest")
+    split = parts.groupBy("band").agg(largest, F.count(F.lit(1)).alias("parts")).where(F.col("parts") > 1)
+    return materialize(placed.join(materialize(split.drop("parts")), "band"))
+
+
+def meet_centres(
+    placed: DataFrame, classes: DataFrame, sets: DataFrame, similarity: float, centres_per_bucket: int
+) -> tuple[DataFrame, DataFrame]:
+    """Compare the centres of each open bucket with its members of other classes and merge linked classes.
+
+    Returns the members of buckets that are still open, each with a centre it has met, and the
+    classes. Centres leave their bucket, as they have met all its members. They never come from a bucket's largest class, so
+    copies of one text are done at once. Two members can be linked only if one ``offers`` what
+    they share and the other is ``apart``, as ``deviation_buckets`` explains.
+    """
+    placed = placed.select("band", "doc_id", "pull", "offers", "apart", "component", "largest")
+    outside = placed.where(F.col("component") != F.col("largest"))
+    centres = top_k_per_group(outside, ["band"], [F.desc("pull"), F.asc("doc_id")], centres_per_bucket)
+    centres = materialize(centres.select(
+        "band", F.col("doc_id").alias("centre"), F.col("component").alias("other"),
+        F.col("offers").alias("centre_offers"), F.col("apart").alias("centre_apart")))
+    may_link = (F.col("offers") & F.col("centre_apart")) | (F.col("centre_offers") & F.col("apart"))
+    met = placed.join(centres, "band").where((F.col("component") != F.col("other")) & may_link)
+    pairs = materialize(met.select(F.least("doc_id", "centre").alias("src"), F.greatest("doc_id", "centre").alias("dst")).distinct())
+    links = confirmed_links(pairs, sets, similarity)
+    known = classes.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+    classes = connected_components(classes.select("node"), known.unionByName(links))
+    gone = centres.select("band", F.col("centre").alias("doc_id"))
+    left = placed.select("band", "doc_id", "pull", "offers", "apart").join(gone, ["band", "doc_id"], "left_anti")
+    main = materialize(centres.groupBy("band").agg(F.min("centre").alias("centre")))
+    return open_buckets(left, classes).join(main, "band"), classes
+
+
+def deviation_keys(windows: np.ndarray, centre: np.ndarray, similarity: float) -> tuple[np.ndarray, int]:
+    """Hashes of the windows that a text adds to its centre or lacks, and how many of them it has to offer.
+
+    Let a text add ``m`` windows to its centre's and lack ``r`` of them, and let another text not be similar
+    enough to that centre. If the two are similar enough to each other, they share more than
+    ``(r + similarity * m) / (1 + similarity)`` of the first one's deviations. So it is enough
+    to offer all but that many, whichever they are, and to look them up among all of the other's.
+    Added windows come first, as fewer texts share them.
+    """
+    added, lacking = np.setdiff1d(windows, centre, True), np.setdiff1d(centre, windows, True)
+    shared = int((len(lacking) + similarity * len(added)) / (1 + similarity) + 1e-9) + 1
+    return np.concatenate([added, mix(lacking + GOLDEN)]), max(0, len(added) + len(lacking) - shared + 1)
+
+
+def deviation_buckets(placed: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """``band, doc_id, pull, offers, apart``: the members in new buckets, one for each deviation from their centre.
+
+    All members of a bucket have met its centre. Those still in different classes are copies with
+    edits of their own or texts that quote the same passage. Of two members in different classes,
+    one at least is ``apart``, that is, not similar enough to the centre. The two can be linked only
+    if the other ``offers`` a deviation that both have. A bitmap of the offered deviations keeps
+    the rest from being shuffled.
+    """
+    own = sets.select("doc_id", F.col("windows").alias("own"))
+    centres = sets.select(F.col("doc_id").alias("centre"), F.col("windows").alias("met"))
+    members = materialize(placed.select("doc_id", "pull", "centre").distinct())
+    both = materialize(members.join(own, "doc_id")).join(centres, "centre")
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for r in batch.itertuples(index=False):
+                own, met = np.frombuffer(r.own, np.uint64), np.frombuffer(r.met, np.uint64)
+                keys, offered = deviation_keys(own, met, similarity)
+                common = (len(own) + len(met) - len(keys)) // 2
+                apart = common / (common + len(keys)) < similarity
+                keys = mix(keys ^ mix(np.array([r.centre]).view(np.uint64) + GOLDEN)).view(np.int64)
+                rows.append((r.doc_id, r.pull, apart, keys[:offered], keys[offered:]))
+            yield pd.DataFrame(rows, columns=["doc_id", "pull", "apart", "offered", "rest"])
+
+    compared = materialize(both.mapInPandas(
+        compare, "doc_id long, pull long, apart boolean, offered array<long>, rest array<long>"))
+    offered = compared.select(F.explode("offered").alias("band"), "doc_id", "pull", F.lit(True).alias("offers"), "apart")
+    known = bitmap(offered.select("band"))
+
+    def look_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keep = [np.asarray(keys, np.int64) for keys in batch["rest"]]
+            yield batch.assign(rest=[keys[marked(known, keys.view(np.uint64))] for keys in keep])
+
+    rest = compared.select("doc_id", "pull", "apart", "rest").mapInPandas(
+        look_up, "doc_id long, pull long, apart boolean, rest array<long>")
+    rest = rest.select(F.explode("rest").alias("band"), "doc_id", "pull", F.lit(False).alias("offers"), "apart")
+    rows = materialize(offered.unionByName(rest))
+    sizes = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.max("offers").alias("any"), F.max("apart").alias("one"))
+    return rows.join(materialize(sizes.where((F.col("n") > 1) & F.col("any") & F.col("one")).select("band")), "band")
+
+
 def linked_classes(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """``node, component``: the texts of all buckets with the smallest id that links lead to.
 
-    Each round picks centres in every bucket and compares them with its members of other
-    classes, then merges the classes that links join. Centres then leave their bucket, as they
-    have met all its members. A bucket is done when the members left in it share a class. Centres
-    never come from a bucket's largest class, so copies of one text are done after one round,
-    and later rounds take more centres at a time.
+    The first round compares the members of each bucket with its centres. The members of buckets
+    that stay open are dealt out anew by how they deviate from a centre, which separates texts
+    that have only the centre in common. Further rounds take more centres at a time, until no pair is open.
     """
-    nodes = materialize(members.select(F.col("doc_id").alias("node")).distinct())
-    classes = nodes.withColumn("component", F.col("node"))
+    classes = materialize(members.select(F.col("doc_id").alias("node")).distinct().withColumn("component", F.col("node")))
+    members = members.withColumn("offers", F.lit(True)).withColumn("apart", F.lit(True))
+    placed, classes = meet_centres(open_buckets(members, classes), classes, sets, similarity, CENTRES)
+    placed = open_buckets(deviation_buckets(placed, sets, similarity), classes)
     centres_per_bucket = CENTRES
-    while True:
-        placed = materialize(members.join(classes, F.col("doc_id") == F.col("node")).drop("node"))
-        parts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.max("pull").alias("pull"))
-        largest = F.max_by("component", F.struct("n", -F.col("pull"), "component")).alias("largest")
-        split = parts.groupBy("band").agg(largest, F.count(F.lit(1)).alias("parts")).where(F.col("parts") > 1)
-        placed = materialize(placed.join(materialize(split.drop("parts")), "band"))
-        if placed.isEmpty():
-            return classes
-        outside = placed.where(F.col("component") != F.col("largest"))
-        centres = top_k_per_group(outside, ["band"], [F.desc("pull"), F.asc("doc_id")], centres_per_bucket)
-        centres = materialize(centres.select("band", F.col("doc_id").alias("centre"), F.col("component").alias("other")))
-        met = placed.join(centres, "band").where(F.col("component") != F.col("other"))
-        pairs = materialize(met.select(F.least("doc_id", "centre").alias("src"), F.greatest("doc_id", "centre").alias("dst")).distinct())
-        links = confirmed_links(pairs, sets, similarity)
-        known = classes.select(F.col("node").alias("src"), F.col("component").alias("dst"))
-        classes = connected_components(nodes, known.unionByName(links))
-        gone = centres.select("band", F.col("centre").alias("doc_id"))
-        members = placed.select("band", "doc_id", "pull").join(gone, ["band", "doc_id"], "left_anti")
+    while not placed.isEmpty():
+        placed, classes = meet_centres(placed, classes, sets, similarity, centres_per_bucket)
         centres_per_bucket *= 4
+    return classes
 
 
 def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
