@@ -10,7 +10,8 @@ as fill the signature, however long it is.
 Texts that agree in all coordinates of a band share a bucket. Its members are first compared
 with the few that sit in the largest buckets overall, which are the texts that the others were
 copied from. Members that this leaves in different classes are compared further if they
-deviate from a centre in the same way, until no pair is open. Links are confirmed on the exact sets of windows.
+deviate from a centre in the same way, until no pair is open. Links are confirmed on the exact
+sets of windows.
 """
 
 from __future__ import annotations
