@@ -31,10 +31,21 @@ CANDIDATE = rf"(?<![{STRING}])(?=[{STRING}]*[0-9])(?=[{STRING}]*[A-Za-z])[{STRIN
 WINDOW = 20
 CLASSES = {r"[0-9a-fA-F-]+": 3.0, r"[a-z0-9_-]+": 3.6, r"[A-Z0-9_-]+": 3.6, f"[{STRING}]+": 3.8}
 
-#: Harmless forms: UUIDs, dates and times, paths of words, placeholders, words with a number.
+#: Letters cased like words: all lower, all upper or each with a leading capital. ``SPOKEN`` ones
+#: also have an early vowel and no five consonants in a row, which random letters seldom keep up.
+CASED = "(?:[A-Z][a-z]{3,}+|[a-z]{4,}+|[A-Z]{4,}+(?![a-z]))++"
+SPOKEN = f"(?=[A-Za-z]{{0,3}}[AEIOUYaeiouy])(?![A-Za-z]*[B-DF-HJ-NP-TV-XZb-df-hj-np-tv-xz]{{5}}){CASED}"
+
+#: Four letters or more in which every capital starts a word, as in ``ReportOfTheBoard``.
+NAMED = "(?=[A-Za-z]{4})(?:[A-Z]?[a-z]++|[A-Z]{4,}+(?![a-z]))++"
+
+#: A part of a path: letters, a short number, a word with a number, or two words joined by one.
+PART = rf"[A-Za-z]++(?![0-9])|[0-9]{{1,4}}+|{NAMED}[0-9]{{0,4}}+(?![A-Za-z0-9])|{SPOKEN}[0-9]{{1,4}}+{SPOKEN}[0-9]{{0,4}}+"
+
+#: Harmless forms: UUIDs, dates and times, paths of such parts, placeholders.
 ALLOWED = (
     r"^([0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}|[0-9]{4}-?[0-9]{2}-?[0-9]{2}[T_-]?[0-9-]*Z?"
-    r"|[/_=-]*+([A-Za-z]{4,}+[0-9]{0,4}+[/_=-]*+|([A-Za-z]{1,3}+|[0-9]{1,4}+)([/_=-]++|$))++|.*(?i:example|placeholder|x{6}|123456789).*)$"
+    rf"|[/_=-]*+(({PART})([/_=-]++|$))++|.*(?i:example|placeholder|x{{6}}|123456789).*)$"
 )
 
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import os
+import random
 import re
+import string
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from corpusflow.llm import fertility, licenses, personal_data, secret_scan, token_counts
@@ -50,6 +53,26 @@ def test_random_strings_are_found_and_harmless_ones_are_not(spark):
     assert [(TEXTS[9][s["start"] : s["end"]], s["kind"]) for s in found] == [("sk9fQ2xL7vBz1RtYw8KpMn3D", "random")]
 
 
+def test_random_keys_of_any_length_do_not_pass_as_words(spark):
+    """Keys made up at random, all with a digit; the single one has its letters in long runs of mixed case."""
+    rng, digits = random.Random(7), string.digits
+    alphabets = {"mixed": string.ascii_letters + digits, "lower": string.ascii_lowercase + digits, "upper": string.ascii_uppercase + "234567"}
+    keys = [(a, n, "".join(rng.choices(c, k=n - 1)) + "7") for a, c in alphabets.items() for n in (20, 24, 32, 40) for _ in range(1000)]
+    rows = spark.createDataFrame([*keys, ("single", 24, "aBcdEfgh12KLmnopQR34stuv")], "alphabet string, n int, key string")
+    found = rows.groupBy("alphabet", "n").agg(
+        F.avg(F.col("key").rlike(secret_scan.ALLOWED).cast("int")).alias("passed"),
+        F.avg(secret_scan.is_random(F.col("key")).cast("int")).alias("found"),
+    ).collect()
+    assert max(r["passed"] for r in found) < 0.05
+    assert all(r["found"] == 1 for r in found if r["alphabet"] == "single")
+
+
+def test_names_and_paths_with_numbers_are_no_secrets(spark):
+    names = ["usr/lib/python3/dist-packages/OpenSSL", "chapter12section4", "YearlyReportOfTheBoard2024", "internationalisation2024report"]
+    rows = spark.createDataFrame([(n,) for n in names], "name string")
+    assert rows.where(secret_scan.is_random(F.col("name"))).count() == 0
+
+
 def test_redaction_masks_every_secret_and_nothing_else(spark):
     out = by_id(secret_scan.redact_secrets(documents(spark)))
     assert out[9]["text"].startswith("key [secret] and 123e4567-")
