@@ -2,7 +2,8 @@
 
 Numbers, names and units become typed placeholders, and texts are compared by windows of five
 such words. A document holds an item if it has most of the item's windows and if each number,
-name or unit of the item was replaced in the same way throughout.
+name or unit of the item was replaced in the same way throughout. Only capitals tell names, so
+texts are also compared with names as plain words in lower case, which finds copies in other case.
 
 Documents hold far more windows than benchmarks do. A bitmap of fixed size marks the hashes
 of all benchmark windows, so only document windows that may match leave the scan.
@@ -78,44 +79,75 @@ def word_codes() -> WordCodes:
     return WordCodes()
 
 
-def typed_words(text: str | None, codes: WordCodes) -> tuple[np.ndarray, list[str]]:
-    """The code of each word and the word as printed; a capital within a sentence makes a name."""
+def typed_words(text: str | None, codes: WordCodes) -> tuple[list[np.ndarray], list[str]]:
+    """The codes of the words under each reading, and the words as printed.
+
+    The first reading takes names as plain words; in the second a capital within a sentence makes a name.
+    """
     printed = (text or "").split()
     raw = np.fromiter(map(codes.__getitem__, printed), np.uint64, len(printed))
-    code = raw & CODE
+    folded = raw & CODE
     after_end = np.append(True, (raw[:-1] & ENDS_SENTENCE) > 0)[: len(raw)]
-    code[((raw & CAPITAL) > 0) & ~after_end & (code >= 16)] = NAME
-    real = np.flatnonzero(code)
-    return code[real], [printed[i] for i in real] if len(real) < len(printed) else printed
+    capital = ((raw & CAPITAL) > 0) & (folded >= 16)
+    named = np.where(capital & ~after_end, np.uint64(NAME), folded)
+    real = np.flatnonzero(folded)
+    return [folded[real], named[real]], [printed[i] for i in real] if len(real) < len(printed) else printed
 
 
 def template_windows(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start and hash of each five-word window with at least two words that aren't placeholders."""
+    """The hash of each five-word window, and whether at least two of its words aren't placeholders."""
     hashes = window_hashes(code, WINDOW)
     plain = np.cumsum(np.append(0, code >= 16))
-    starts = np.flatnonzero(plain[WINDOW:] - plain[: len(hashes)] >= 2) if len(hashes) else np.empty(0, np.int64)
-    return starts, hashes[starts]
+    return hashes, plain[WINDOW:] - plain[: len(hashes)] >= 2 if len(hashes) else np.empty(0, bool)
+
 
+def _slots(code: np.ndarray, printed: list[str], at: int) -> list[str]:
+    return [printed[i].strip(EDGES).lower() for i in range(at, at + WINDOW) if code[i] < 16]
 
-def _windows(docs: DataFrame, key: str, known: np.ndarray | None = None) -> DataFrame:
-    """``key, at, window, slots``: the template windows of ``docs``, only those marked in ``known`` if given."""
+
+def _item_windows(benchmark: DataFrame) -> DataFrame:
+    """``item_id, folded, item_at, window, item_slots``: the windows of each item under each reading."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = word_codes()
         for batch in batches:
             rows = []
-            for row_id, text in zip(batch[key], batch["text"], strict=True):
-                code, printed = typed_words(text, codes)
-                starts, hashes = template_windows(code)
-                if known is not None:
-                    maybe = marked(known, hashes)
-                    starts, hashes = starts[maybe], hashes[maybe]
-                for at, window in zip(starts.tolist(), hashes.view(np.int64).tolist(), strict=True):
-                    slots = [printed[i].strip(EDGES).lower() for i in range(at, at + WINDOW) if code[i] < 16]
-                    rows.append((row_id, at, window, slots))
-            yield pd.DataFrame(rows, columns=[key, "at", "window", "slots"])
+            for item_id, text in zip(batch["item_id"], batch["text"], strict=True):
+                readings, printed = typed_words(text, codes)
+                for code, folded in zip(readings, (True, False), strict=True):
+                    hashes, usable = template_windows(code)
+                    window = hashes.view(np.int64).tolist()
+                    rows += [(item_id, folded, at, window[at], _slots(code, printed, at)) for at in np.flatnonzero(usable).tolist()]
+            yield pd.DataFrame(rows, columns=["item_id", "folded", "item_at", "window", "item_slots"])
+
+    windows = benchmark.where(F.col("item_id").isNotNull()).select("item_id", "text").mapInPandas(
+        cut, "item_id long, folded boolean, item_at long, window long, item_slots array<string>")
+    return windows.dropDuplicates(["item_id", "folded", "window"])
+
 
-    return docs.select(key, "text").mapInPandas(cut, f"{key} long, at long, window long, slots array<string>")
+def _document_windows(docs: DataFrame, known: np.ndarray) -> DataFrame:
+    """``doc_id, at, window, slots``: the windows of ``docs`` marked in ``known``, once if readings agree."""
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codes = word_codes()
+        for batch in batches:
+            rows = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                readings, printed = typed_words(text, codes)
+                earlier: list[np.ndarray] = []
+                for code in readings:
+                    hashes, usable = template_windows(code)
+                    for other in earlier:
+                        usable &= hashes != other
+                    earlier.append(hashes)
+                    starts = np.flatnonzero(usable)
+                    starts = starts[marked(known, hashes[starts])]
+                    for at, window in zip(starts.tolist(), hashes[starts].view(np.int64).tolist(), strict=True):
+                        rows.append((doc_id, at, window, _slots(code, printed, at)))
+            yield pd.DataFrame(rows, columns=["doc_id", "at", "window", "slots"])
+
+    docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
+    return docs.mapInPandas(cut, "doc_id long, at long, window long, slots array<string>")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -124,25 +156,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id, text`` and ``benchmark`` has ``item_id, text``. ``coverage`` is the
     share of the item's distinct windows found in the document, and ``consistency`` the share
     of the item's numbers, names and units that stand for one value each (1 if it has none).
+    An item is held if its windows with names as placeholders or those with names as plain words
+    suffice; the figures are those of the better kind.
     Null texts and items under five words match nothing; rows without an id are left out.
     """
-    items = _windows(benchmark.where(F.col("item_id").isNotNull()), "item_id")
-    items = items.select("item_id", F.col("at").alias("item_at"), "window", F.col("slots").alias("item_slots"))
-    items, _ = broadcast_if_small(items.dropDuplicates(["item_id", "window"]), max_rows=50_000)
-    sizes = items.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_windows"))
-    known = bitmap(items.select("window"))
-    found = _windows(docs.where(F.col("doc_id").isNotNull()), "doc_id", known).join(items, "window")
-    found = materialize(found)
-    covered = found.groupBy("doc_id", "item_id").agg(F.countDistinct("window").alias("n"))
-    covered = covered.join(sizes, "item_id").withColumn("coverage", F.col("n") / F.col("n_windows"))
+    items, _ = broadcast_if_small(_item_windows(benchmark), max_rows=50_000)
+    sizes = items.groupBy("item_id", "folded").agg(F.count(F.lit(1)).alias("n_windows"))
+    found = materialize(_document_windows(docs, bitmap(items.select("window"))).join(items, "window"))
+    held = ["doc_id", "item_id", "folded"]
+    covered = found.groupBy(*held).agg(F.countDistinct("window").alias("n"))
+    covered = covered.join(sizes, ["item_id", "folded"]).withColumn("coverage", F.col("n") / F.col("n_windows"))
     covered = covered.where(F.col("coverage") >= MIN_COVERAGE)
     slots = found.where(F.size("slots") > 0).select(
-        "doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"), F.explode(F.arrays_zip("item_slots", "slots")).alias("s")
+        *held, (F.col("at") - F.col("item_at")).alias("shift"), F.explode(F.arrays_zip("item_slots", "slots")).alias("s")
     )
-    values = slots.groupBy("doc_id", "item_id", "shift", "s.item_slots").agg(F.min("s.slots").alias("low"), F.max("s.slots").alias("high"))
-    alike = values.groupBy("doc_id", "item_id").agg(F.avg((F.col("low") == F.col("high")).cast("double")).alias("consistency"))
-    leaks = covered.join(alike, ["doc_id", "item_id"], "left").withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
-    return leaks.where(F.col("consistency") >= MIN_CONSISTENCY).select("doc_id", "item_id", "coverage", "consistency")
+    values = slots.groupBy(*held, "shift", "s.item_slots").agg(F.min("s.slots").alias("low"), F.max("s.slots").alias("high"))
+    alike = values.groupBy(*held).agg(F.avg((F.col("low") == F.col("high")).cast("double")).alias("consistency"))
+    leaks = covered.join(alike, held, "left").withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
+    leaks = leaks.where(F.col("consistency") >= MIN_CONSISTENCY)
+    best = leaks.groupBy("doc_id", "item_id").agg(F.max(F.struct("coverage", "consistency")).alias("best"))
+    return best.select("doc_id", "item_id", "best.coverage", "best.consistency")
 
 
 def benchmark_leaks(spark: SparkSession, base: str) -> DataFrame:
