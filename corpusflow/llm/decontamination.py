@@ -82,7 +82,8 @@ def word_codes() -> WordCodes:
 def typed_words(text: str | None, codes: WordCodes) -> tuple[list[np.ndarray], list[str]]:
     """The codes of the words under each reading, and the words as printed.
 
-    The first reading takes names as plain words; in the second a capital within a sentence makes a name.
+    The first reading takes names as plain words. In the second a capital within a sentence makes a
+    name, and in the third one that opens a sentence does too, as either may be meant there.
     """
     printed = (text or "").split()
     raw = np.fromiter(map(codes.__getitem__, printed), np.uint64, len(printed))
@@ -90,8 +91,9 @@ def typed_words(text: str | None, codes: WordCodes) -> tuple[list[np.ndarray], l
     after_end = np.append(True, (raw[:-1] & ENDS_SENTENCE) > 0)[: len(raw)]
     capital = ((raw & CAPITAL) > 0) & (folded >= 16)
     named = np.where(capital & ~after_end, np.uint64(NAME), folded)
+    opened = np.where(capital, np.uint64(NAME), folded)
     real = np.flatnonzero(folded)
-    return [folded[real], named[real]], [printed[i] for i in real] if len(real) < len(printed) else printed
+    return [folded[real], named[real], opened[real]], [printed[i] for i in real] if len(real) < len(printed) else printed
 
 
 def template_windows(code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -106,7 +108,12 @@ def _slots(code: np.ndarray, printed: list[str], at: int) -> list[str]:
 
 
 def _item_windows(benchmark: DataFrame) -> DataFrame:
-    """``item_id, folded, item_at, window, item_slots``: the windows of each item under each reading."""
+    """``item_id, folded, covers, item_at, window, item_slots, opens``: the windows of each item.
+
+    ``folded`` ones have names as plain words. Of the others, a window that touches the opening of a
+    sentence stands under both readings, and ``covers`` is the same for both. ``opens`` tells which slots
+    are such openings.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codes = word_codes()
@@ -114,15 +121,18 @@ def _item_windows(benchmark: DataFrame) -> DataFrame:
             rows = []
             for item_id, text in zip(batch["item_id"], batch["text"], strict=True):
                 readings, printed = typed_words(text, codes)
-                for code, folded in zip(readings, (True, False), strict=True):
-                    hashes, usable = template_windows(code)
-                    window = hashes.view(np.int64).tolist()
-                    rows += [(item_id, folded, at, window[at], _slots(code, printed, at)) for at in np.flatnonzero(usable).tolist()]
-            yield pd.DataFrame(rows, columns=["item_id", "folded", "item_at", "window", "item_slots"])
+                windows = [template_windows(code) for code in readings]
+                named = readings[1]
+                for code, (hashes, usable), (covers, needed) in zip(readings, windows, [windows[0], windows[1], windows[1]], strict=True):
+                    for at in np.flatnonzero(usable & needed).tolist():
+                        opens = [bool(named[i] >= 16) for i in range(at, at + WINDOW) if code[i] < 16]
+                        ids = covers.view(np.int64)[at], at, hashes.view(np.int64)[at]
+                        rows.append((item_id, code is readings[0], *ids, _slots(code, printed, at), opens))
+            yield pd.DataFrame(rows, columns=["item_id", "folded", "covers", "item_at", "window", "item_slots", "opens"])
 
     windows = benchmark.where(F.col("item_id").isNotNull()).select("item_id", "text").mapInPandas(
-        cut, "item_id long, folded boolean, item_at long, window long, item_slots array<string>")
-    return windows.dropDuplicates(["item_id", "folded", "window"])
+        cut, "item_id long, folded boolean, covers long, item_at long, window long, item_slots array<string>, opens array<boolean>")
+    return windows.dropDuplicates(["item_id", "folded", "covers", "window"])
 
 
 def _document_windows(docs: DataFrame, known: np.ndarray) -> DataFrame:
@@ -161,15 +171,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Null texts and items under five words match nothing; rows without an id are left out.
     """
     items, _ = broadcast_if_small(_item_windows(benchmark), max_rows=50_000)
-    sizes = items.groupBy("item_id", "folded").agg(F.count(F.lit(1)).alias("n_windows"))
+    sizes = items.groupBy("item_id", "folded").agg(F.countDistinct("covers").alias("n_windows"))
     found = materialize(_document_windows(docs, bitmap(items.select("window"))).join(items, "window"))
     held = ["doc_id", "item_id", "folded"]
-    covered = found.groupBy(*held).agg(F.countDistinct("window").alias("n"))
+    covered = found.groupBy(*held).agg(F.countDistinct("covers").alias("n"))
     covered = covered.join(sizes, ["item_id", "folded"]).withColumn("coverage", F.col("n") / F.col("n_windows"))
     covered = covered.where(F.col("coverage") >= MIN_COVERAGE)
     slots = found.where(F.size("slots") > 0).select(
-        *held, (F.col("at") - F.col("item_at")).alias("shift"), F.explode(F.arrays_zip("item_slots", "slots")).alias("s")
+        *held, (F.col("at") - F.col("item_at")).alias("shift"), F.explode(F.arrays_zip("item_slots", "slots", "opens")).alias("s")
     )
+    slots = slots.where(~F.col("s.opens") | (F.col("s.item_slots") != F.col("s.slots")))  # an opening left as it was is a plain word
     values = slots.groupBy(*held, "shift", "s.item_slots").agg(F.min("s.slots").alias("low"), F.max("s.slots").alias("high"))
     alike = values.groupBy(*held).agg(F.avg((F.col("low") == F.col("high")).cast("double")).alias("consistency"))
     leaks = covered.join(alike, held, "left").withColumn("consistency", F.coalesce("consistency", F.lit(1.0)))
