@@ -1,7 +1,7 @@
-"""Classes of near-duplicate documents from weighted DartMinHash signatures.
+"""Classes of near-duplicate documents from DartMinHash signatures.
 
-Each five-word window of a text is an element whose weight grows with the logarithm of its
-count. Hashed darts are thrown at the plane (weight, rank); an element owns the strip from
+Each distinct five-word window of a text is an element of weight 1, however often it stands there,
+as links are defined by the sets of windows. Hashed darts are thrown at the plane (weight, rank); an element owns the strip from
 zero to its weight. Every dart belongs to one coordinate of the signature, and a coordinate
 keeps its earliest dart on the text's elements. Two texts agree in a coordinate with a
 probability equal to their weighted Jaccard similarity, and a text throws only as many darts
@@ -96,9 +96,9 @@ def dart_signature(elements: np.ndarray, weights: np.ndarray, size: int = BANDS
 
 
 def text_signature(text: str | None) -> np.ndarray | None:
-    """A text's signature over its five-word windows; None if it has no word."""
-    elements, counts = np.unique(shingles(text), return_counts=True)
-    return dart_signature(elements, 1 + np.log(counts)) if len(elements) else None
+    """A text's signature over its set of five-word windows; None if it has no word."""
+    elements = np.unique(shingles(text))
+    return dart_signature(elements, np.ones(len(elements))) if len(elements) else None
 
 
 def band_keys(signature: np.ndarray) -> np.ndarray:
