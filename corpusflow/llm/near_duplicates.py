@@ -306,6 +306,9 @@ def document_classes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def keep_one_per_class(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its near-duplicate class, all columns kept."""
+    """``docs`` without the rows whose id isn't the smallest of its near-duplicate class, all columns kept.
+
+    Rows with a null id have no class and stay.
+    """
     classes = near_duplicate_classes(docs)
-    return docs.join(classes.where(F.col("doc_id") == F.col("class_id")).select("doc_id"), "doc_id", "left_semi")
+    return docs.join(classes.where(F.col("doc_id") != F.col("class_id")).select("doc_id"), "doc_id", "left_anti")
