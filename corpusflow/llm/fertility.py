@@ -79,15 +79,20 @@ def token_measures(words: list[bytes], word_chars: int, pieces: WordPieces) -> t
     """Tokens, characters per token, share of single-byte tokens, and token entropy.
 
     The entropy is the mean over stretches of ``ENTROPY_TOKENS`` tokens, as a share of that of
-    all-different tokens. A shorter text is one stretch.
+    all-different tokens. The last stretch ends at the last token and may overlap the one before.
+    A shorter text is one stretch.
     """
     ids = pieces.ids(words)
     n = len(ids)
     if n < 2:
         return n, word_chars / n if n else 0.0, float(pieces.is_byte[ids].mean()) if n else 0.0, 1.0
     width = min(n, ENTROPY_TOKENS)
-    used = n // width * width
-    _, counts = np.unique(np.arange(used) // width * 65536 + ids[:used], return_counts=True)
+    if n % width:
+        ids_read = np.concatenate([ids[: n // width * width], ids[-width:]])
+    else:
+        ids_read = ids
+    used = len(ids_read)
+    _, counts = np.unique(np.arange(used) // width * 65536 + ids_read, return_counts=True)
     entropy = np.log2(width) - float((counts * np.log2(counts)).sum()) / used
     return n, word_chars / n, float(pieces.is_byte[ids].mean()), entropy / float(np.log2(width))
 

@@ -172,6 +172,15 @@ def test_spliced_chunks_give_the_whole_texts_count(small, spark, chunk, overlap)
         assert token_counts.spliced_count(text, starts, chunk, overlap) == len(whole.encode(text, add_special_tokens=False).ids)
 
 
+def test_token_entropy_reads_the_text_to_its_end():
+    pieces = fertility.word_pieces(os.path.join(TOKENIZERS, "piece_bpe_32k.model"))
+    varied = [w for w in (f"{a}{b}".encode() for a in "abcdefghijkl" for b in "mnopqrstu") if len(pieces.ids([w])) == 1]
+    one = varied[0]
+    start = (varied * 64)[:64]
+    entropy = [fertility.token_measures(start + [one] * n, 100, pieces)[3] for n in (0, 63)]
+    assert entropy[1] < 0.7 * entropy[0]
+
+
 def test_word_and_line_measures_match_plain_version(docs):
     found = by_id(fertility.judge(docs, os.path.join(TOKENIZERS, "piece_bpe_32k.model")))
     for r in docs.select("doc_id", "text").collect():
