@@ -25,17 +25,36 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
+#: The notice that the GNU licences share, with places for the kind of work, the licence and its version.
+GNU_NOTICE = (
+    "This {} is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public License "
+    "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
+)
+
 #: Notice texts by label, each with the phrases that must stand in a copy of it.
 NOTICES = {
+    "gpl": [("licensed under the GNU General Public License", ["gnu general public license"])],
+    "gpl-2": [
+        ("licensed under the GNU General Public License, version 2", ["gnu general public license", "version 2"]),
+        ("licensed under the GNU General Public License v2", ["gnu general public license v2"]),
+        (GNU_NOTICE.format("program", "General", "2"), ["gnu general public license", "version 2"]),
+    ],
     "gpl-3": [
-        ("licensed under the GNU General Public License, version 3", ["gnu general public license"]),
+        ("licensed under the GNU General Public License, version 3", ["gnu general public license", "version 3"]),
+        ("licensed under the GNU General Public License v3", ["gnu general public license v3"]),
+        (GNU_NOTICE.format("program", "General", "3"), ["gnu general public license", "version 3"]),
+    ],
+    "lgpl-2": [(GNU_NOTICE.format("library", "Lesser General", "2.1"), ["gnu lesser general public license", "version 2"])],
+    "lgpl-3": [(GNU_NOTICE.format("library", "Lesser General", "3"), ["gnu lesser general public license", "version 3"])],
+    "agpl-3": [(GNU_NOTICE.format("program", "Affero General", "3"), ["gnu affero general public license", "version 3"])],
+    "epl-2": [
         (
-            "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-            "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-            "or (at your option) any later version.",
-            ["gnu general public license", "version 3"],
+            "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
+            ["eclipse public license"],
         ),
     ],
+    "boost": [("Distributed under the Boost Software License, Version 1.0", ["boost software license"])],
+    "unlicense": [("This is free and unencumbered software released into the public domain", ["free and unencumbered software"])],
     "mit": [
         (
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
@@ -116,6 +135,8 @@ class NoticeIndex:
                     near = words[max(0, starts[left][0] - SLACK) : start + length + SLACK]
                     if all(p in b" " + b" ".join(near) + b" " for p in needed):
                         found[label] = share
+        if found.keys() & {"gpl-2", "gpl-3"}:
+            found.pop("gpl", None)  # the label of notices that name no version
         return found
 
 

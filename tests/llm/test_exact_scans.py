@@ -139,6 +139,18 @@ def test_license_notices_are_found_with_inserted_words_and_need_their_phrases(sp
     assert [found[i]["labels"] for i in range(4)] == ["bsd", "", "gpl-3", ""]
 
 
+def test_gnu_notices_are_told_apart(spark):
+    notice = (
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU {} Public License as "
+        "published by the Free Software Foundation; either version {} of the License, or (at your option) any later version."
+    )
+    kinds = [("General", "2"), ("General", "3"), ("Lesser General", "2.1"), ("Lesser General", "3"), ("Affero General", "3")]
+    short = ["licensed under the GNU General Public License" + end for end in (", version 2", ", version 3", " v2", "")]
+    found = by_id(licenses.find_licenses(documents(spark, [notice.format(*k) for k in kinds] + short)))
+    want = ["gpl-2", "gpl-3", "lgpl-2", "lgpl-3", "agpl-3", "gpl-2", "gpl-3", "gpl-2", "gpl"]
+    assert [found[i]["labels"] for i in range(len(want))] == want
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_memo_gives_the_tokenizers_ids(small, spark, name):
     path = os.path.join(TOKENIZERS, name)
