@@ -23,7 +23,7 @@ from math import exp
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -186,19 +186,25 @@ def meet_centres(
     placed = placed.select("band", "doc_id", "pull", "offers", "apart", "component", "largest")
     outside = placed.where(F.col("component") != F.col("largest"))
     centres = top_k_per_group(outside, ["band"], [F.desc("pull"), F.asc("doc_id")], centres_per_bucket)
-    centres = materialize(centres.select(
-        "band", F.col("doc_id").alias("centre"), F.col("component").alias("other"),
-        F.col("offers").alias("centre_offers"), F.col("apart").alias("centre_apart")))
-    may_link = (F.col("offers") & F.col("centre_apart")) | (F.col("centre_offers") & F.col("apart"))
-    met = placed.join(centres, "band").where((F.col("component") != F.col("other")) & may_link)
-    pairs = materialize(met.select(F.least("doc_id", "centre").alias("src"), F.greatest("doc_id", "centre").alias("dst")).distinct())
-    links = confirmed_links(pairs, sets, similarity)
-    known = classes.select(F.col("node").alias("src"), F.col("component").alias("dst"))
-    classes = connected_components(classes.select("node"), known.unionByName(links))
-    gone = centres.select("band", F.col("centre").alias("doc_id"))
-    left = placed.select("band", "doc_id", "pull", "offers", "apart").join(gone, ["band", "doc_id"], "left_anti")
-    main = materialize(centres.groupBy("band").agg(F.min("centre").alias("centre")))
-    return open_buckets(left, classes).join(main, "band"), classes
+    listed = F.collect_list(F.struct("doc_id", "component", "offers", "apart")).alias("centres")
+    met = placed.join(materialize(centres.groupBy("band").agg(listed)), "band")
+
+    def may_link(c: Column) -> Column:
+        shared = (F.col("offers") & c["apart"]) | (c["offers"] & F.col("apart"))
+        return (F.col("component") != c["component"]) & shared
+
+    partners = F.transform(F.filter("centres", may_link), lambda c: c["doc_id"])
+    of_member = met.select("doc_id", partners.alias("centres")).where(F.size("centres") > 0).groupBy("doc_id")
+    others = of_member.agg(F.array_distinct(F.flatten(F.collect_list("centres"))).alias("centres"))
+    pairs = others.select("doc_id", F.explode("centres").alias("centre"))
+    pairs = pairs.select(F.least("doc_id", "centre").alias("src"), F.greatest("doc_id", "centre").alias("dst"))
+    links = confirmed_links(materialize(pairs.distinct()), sets, similarity)
+    if not links.isEmpty():
+        known = classes.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+        classes = connected_components(classes.select("node"), known.unionByName(links))
+    left = met.where(~F.array_contains("centres.doc_id", F.col("doc_id")))
+    main = F.array_min("centres.doc_id").alias("centre")
+    return open_buckets(left.select("band", "doc_id", "pull", "offers", "apart", main), classes), classes
 
 
 def deviation_keys(windows: np.ndarray, centre: np.ndarray, similarity: float) -> tuple[np.ndarray, int]:
