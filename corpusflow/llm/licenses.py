@@ -31,6 +31,30 @@ GNU_NOTICE = (
     "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later version."
 )
 
+#: How a licence's version is written after its name.
+VERSION_FORMS = ("{}", "v{}", "v. {}", "Version {}")
+
+
+def versions(notice: str, name: str, version: str) -> list[tuple[str, list[str]]]:
+    """``notice`` with the licence ``name`` in each form of ``version``, which must stand there in a copy."""
+    named = [f"{name} {form.format(version)}" for form in VERSION_FORMS]
+    return [(notice.format(n), [n]) for n in named]
+
+
+CC_NOTICE = "licensed under a Creative Commons {} International License"
+
+#: The terms after "Attribution" in the names of Creative Commons licences, by label.
+CC_TERMS = {
+    "cc-by": "",
+    "cc-by-nc": "-NonCommercial",
+    "cc-by-sa": "-ShareAlike",
+    "cc-by-nd": "-NoDerivatives",
+    "cc-by-nc-sa": "-NonCommercial-ShareAlike",
+    "cc-by-nc-nd": "-NonCommercial-NoDerivatives",
+}
+
+EPL_NOTICE = "This program and the accompanying materials are made available under the terms of the {}"
+
 #: Notice texts by label, each with the phrases that must stand in a copy of it.
 NOTICES = {
     "gpl": [("licensed under the GNU General Public License", ["gnu general public license"])],
@@ -47,12 +71,8 @@ NOTICES = {
     "lgpl-2": [(GNU_NOTICE.format("library", "Lesser General", "2.1"), ["gnu lesser general public license", "version 2"])],
     "lgpl-3": [(GNU_NOTICE.format("library", "Lesser General", "3"), ["gnu lesser general public license", "version 3"])],
     "agpl-3": [(GNU_NOTICE.format("program", "Affero General", "3"), ["gnu affero general public license", "version 3"])],
-    "epl-2": [
-        (
-            "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0",
-            ["eclipse public license"],
-        ),
-    ],
+    "epl-1": versions(EPL_NOTICE, "Eclipse Public License", "1.0"),
+    "epl-2": versions(EPL_NOTICE, "Eclipse Public License", "2.0"),
     "boost": [("Distributed under the Boost Software License, Version 1.0", ["boost software license"])],
     "unlicense": [("This is free and unencumbered software released into the public domain", ["free and unencumbered software"])],
     "mit": [
@@ -77,16 +97,15 @@ NOTICES = {
             ["with or without fee is hereby granted"],
         ),
     ],
-    "mpl-2": [
-        (
-            "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-            ["mozilla public license"],
-        ),
-    ],
-    "cc-by": [
-        ("licensed under a Creative Commons Attribution 4.0 International License", ["creative commons attribution"]),
-    ],
+    "mpl-1.1": versions("The contents of this file are subject to the {}", "Mozilla Public License", "1.1"),
+    "mpl-2": versions("This Source Code Form is subject to the terms of the {}", "Mozilla Public License", "2.0"),
     "all-rights-reserved": [("All rights reserved", ["all rights reserved"])],
+} | {
+    label: [
+        (CC_NOTICE.format(f"Attribution{terms} {version}"), [f"creative commons attribution{terms} {version}"])
+        for version in ("4.0", "3.0", "2.5", "2.0", "License")
+    ]
+    for label, terms in CC_TERMS.items()
 }
 
 #: Rare words of each template that are indexed, words by which their places may be off, and

@@ -29,6 +29,10 @@ CANDIDATE = rf"(?<![{STRING}])(?=[{STRING}]*[0-9])(?=[{STRING}]*[A-Za-z])[{STRIN
 
 #: Least bits per character in the most random window of ``WINDOW`` characters, by class.
 WINDOW = 20
+
+#: Windows of a long string that are judged together.
+PIECE = 256
+
 CLASSES = {r"[0-9a-fA-F-]+": 3.0, r"[a-z0-9_-]+": 3.6, r"[A-Z0-9_-]+": 3.6, f"[{STRING}]+": 3.8}
 
 #: Letters cased like words: all lower, all upper or each with a leading capital. ``SPOKEN`` ones
@@ -60,6 +64,17 @@ def _count(char: Column, window: Column) -> Column:
 def window_entropy(string: Column, width: int = WINDOW) -> Column:
     """Largest Shannon entropy, in bits per character, of any ``width`` characters in a row.
 
+    Long strings are read in pieces that overlap by all but one character of a window, so the
+    time grows with the length, although finding a character takes longer the later it stands.
+    """
+    pieces = F.regexp_extract_all(string, F.lit(rf"(?s)(?=(.{{{width},{PIECE + width - 1}}})).{{1,{PIECE}}}"), F.lit(1))
+    pieces = F.when(F.length(string) > PIECE, pieces).otherwise(F.array(string))
+    return F.array_max(F.transform(pieces, lambda piece: _piece_entropy(piece, width)))
+
+
+def _piece_entropy(string: Column, width: int) -> Column:
+    """The largest entropy of a window in a short string.
+
     With counts ``c`` in a window of ``n`` characters the entropy is ``log2 n - sum(c log2 c) / n``.
     A step changes the sum by the terms of the leaving and the entering character only.
     """
@@ -130,22 +145,26 @@ def document_secrets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mark: str = "[secret]") -> DataFrame:
-    """``docs`` with each secret in ``text`` replaced by ``mark``; a column ``n_chars`` follows the new text."""
-    others = [c for c in docs.columns if c != "doc_id"]
-    found = find_secrets(docs, *others)
+    """``docs`` with each secret in ``text`` replaced by ``mark``; a column ``n_chars`` follows the new text.
+
+    Other columns may have any name and stay as they are. Null texts stay null, and repeated rows are kept.
+    """
+    row = F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("_row")
+    found = find_secrets(docs.select("doc_id", "text", row), "_row").select("_row", "secrets", F.col("_row.text").alias("_text"))
 
     def step(done: Column, s: Column) -> Column:
-        before = F.substring("text", done["at"] + 1, F.greatest(F.lit(0), s["start"] - done["at"]))
+        before = F.substring("_text", done["at"] + 1, F.greatest(F.lit(0), s["start"] - done["at"]))
         out = F.when(s["start"] >= done["at"], F.concat(done["out"], before, F.lit(mark))).otherwise(done["out"])
         return F.struct(F.greatest(done["at"], s["end"]).alias("at"), out.alias("out"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def rest(done: Column) -> Column:
-        return F.concat(done["out"], F.substring("text", done["at"] + 1, F.length("text")))
+        return F.concat(done["out"], F.substring("_text", done["at"] + 1, F.length("_text")))
 
-    clean = F.when(F.size("secrets") > 0, F.aggregate("secrets", start, step, rest)).otherwise(F.col("text"))
-    out = found.withColumn("text", clean)
+    hit = F.size("secrets") > 0
+    found = found.withColumn("_clean", F.when(hit, F.aggregate("secrets", start, step, rest)).otherwise(F.col("_text")))
+    new = {"text": F.col("_clean")}
     if "n_chars" in docs.columns:
-        out = out.withColumn("n_chars", F.when(F.size("secrets") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return out.select(*docs.columns)
+        new["n_chars"] = F.when(hit, F.length("_clean").cast("long")).otherwise(F.col("_row.n_chars"))
+    return found.select(*((new[c] if c in new else F.col(f"_row.`{c}`")).alias(c) for c in docs.columns))

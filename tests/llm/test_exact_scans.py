@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
@@ -15,6 +16,8 @@ from tokenizers import Tokenizer
 
 from corpusflow.llm import fertility, licenses, personal_data, secret_scan, token_counts
 from corpusflow.llm.token_memo import TokenMemo
+from corpusflow.llm.spans import match_spans
+from corpusflow.llm.words import split_words
 from corpusflow.session import table
 from tests.llm.rows import TEXTS, by_id, documents
 
@@ -206,3 +209,53 @@ def test_word_and_line_measures_match_plain_version(docs):
         assert tuple(got[c] for c in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")) == want
         assert got["base_failed"] == (len(words) < 10 or 100 * len(repeated) > 20 * len(words))
         assert not (got["base_failed"] and got["kept"])
+
+
+@pytest.mark.parametrize(
+    ("notice", "label"),
+    [
+        ("licensed under a Creative Commons Attribution 4.0 International License", "cc-by"),
+        ("licensed under a Creative Commons Attribution-NonCommercial 4.0 International License", "cc-by-nc"),
+        ("licensed under a Creative Commons Attribution-ShareAlike 3.0 Unported License", "cc-by-sa"),
+        ("licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License", "cc-by-nd"),
+        ("are made available under the terms of the Eclipse Public License v1.0", "epl-1"),
+        ("are made available under the terms of the Eclipse Public License 2.0", "epl-2"),
+        ("The contents of this file are subject to the Mozilla Public License Version 1.1", "mpl-1.1"),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0", "mpl-2"),
+    ],
+)
+def test_versions_and_terms_of_licences_are_told_apart(notice, label):
+    prefix = "This program and the accompanying materials " if "Eclipse" in notice else "This work is "
+    assert set(licenses.NoticeIndex({}).matches(split_words(prefix + notice))) == {label}
+
+
+def test_long_strings_and_lists_give_the_places_of_a_plain_scan(spark):
+    rng = random.Random(5)
+    blob = "".join(rng.choices("ABCDEFGHIJKLMNOPabcdefghijklmnop0123456789", k=200_000))  # made up for the test
+    numbers = " ".join(str(i) for i in range(100_000))
+    docs = spark.createDataFrame([(1, blob), (2, numbers)], "doc_id long, text string")
+    assert by_id(secret_scan.find_secrets(docs))[1]["secrets"][-1]["end"] == len(blob)
+    matches = F.regexp_extract_all("text", F.lit("[0-9]+"), F.lit(0))
+    got = docs.where("doc_id = 2").select(match_spans(F.col("text"), "[0-9]+", matches)).first()[0]
+    assert [(s["start"], s["end"]) for s in got] == [m.span() for m in re.finditer("[0-9]+", numbers)]
+
+
+def test_pieces_of_a_long_string_hold_its_most_random_window(spark):
+    rng = random.Random(6)
+    strings = ["".join(rng.choices("abcdefgh0123"[: rng.randint(2, 12)], k=n)) for n in (20, 255, 256, 257, 275, 276, 530, 1000)]
+
+    def entropy(window):
+        return -sum(c / len(window) * math.log2(c / len(window)) for c in Counter(window).values())
+
+    df = spark.createDataFrame([(s,) for s in strings], "s string")
+    for s, got in df.select("s", secret_scan.window_entropy(F.col("s"))).collect():
+        assert got == pytest.approx(max(entropy(s[i : i + 20]) for i in range(len(s) - 19)))
+
+
+def test_redaction_keeps_columns_of_any_name(spark):
+    text = "password=made_up_for_the_test_1 end"
+    names = ["assign", "access", "hex", "random", "known", "secrets", "_text", "_clean", "a.b"]
+    docs = spark.createDataFrame([(1, text, *names), (2, None, *names)], ["doc_id", "text", *names])
+    rows = sorted(secret_scan.redact_secrets(docs).collect())
+    assert [tuple(r)[2:] for r in rows] == [tuple(names)] * 2
+    assert [r["text"] for r in rows] == ["[secret] end", None]
