@@ -56,6 +56,11 @@ def is_calendar_month(ym: Column) -> Column:
     return ym.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$")
 
 
+def calendar_day(published: Column) -> Column:
+    """The date of a ``dddd-dd-dd`` text that stands in the calendar, else null."""
+    return F.when(published.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), published).try_cast("date")
+
+
 def month_index(ym: Column) -> Column:
     """Months since year 0 for a calendar ``yyyy-MM`` text, so consecutive months differ by one."""
     return F.substring(ym, 1, 4).cast("int") * 12 + F.substring(ym, 6, 2).cast("int") - 1

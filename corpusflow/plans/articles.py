@@ -8,10 +8,10 @@ raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from corpusflow.functions.tags import year_month
+from corpusflow.functions.tags import calendar_day, year_month
 from corpusflow.functions.text import (
     adjacent_pairs,
     clean_tokens,
@@ -293,3 +293,35 @@ def language_phrases(spark: SparkSession, base: str, language: str = "spanish",
 def stopword_set(spark: SparkSession, base: str) -> DataFrame:
     """One row per stop list and distinct entry, as written."""
     return stoplists.stopword_set(table(spark, base, "stopword_lists"))
+
+
+def article_counts_cube(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct documents for every combination of language label, source and publication month, with all totals.
+
+    ``all_languages``, ``all_sources`` and ``all_months`` tell a total from a group whose value is
+    missing; both have a null there. Documents are counted at the finest level first, so only
+    counts are multiplied for the totals.
+    """
+    keys = ["language", "source", "year_month"]
+    docs = documents(spark, base, "language", "source", "published")
+    docs = docs.select(language_label(F.col("language")).alias("language"), "source", year_month(F.col("published")).alias("year_month"))
+    totals = [(F.grouping(k) == 1).alias(name) for k, name in zip(keys, ["all_languages", "all_sources", "all_months"], strict=True)]
+    return count_by(docs, keys).cube(*keys).agg(*totals, F.sum("n").alias("n"))
+
+
+def author_bursts(spark: SparkSession, base: str, gap: int = 3) -> DataFrame:
+    """``author, first_day, last_day, days, n``: spells in which an author's articles are at most ``gap`` days apart.
+
+    ``days`` counts the days with an article and ``n`` the distinct documents. Documents without an
+    author or a calendar date are left out. They are summed per author and day first, so a byline
+    that a third of all articles carry reaches the window as one row per day.
+    """
+    docs = documents(spark, base, "author", "published").select("author", calendar_day(F.col("published")).alias("day"))
+    daily = count_by(docs.where(F.col("author").isNotNull() & F.col("day").isNotNull()), ["author", "day"])
+    by_day = Window.partitionBy("author").orderBy("day")
+    starts = F.coalesce(F.date_diff("day", F.lag("day").over(by_day)) > gap, F.lit(True))
+    spells = daily.withColumn("_starts", starts.cast("int")).withColumn("_spell", F.sum("_starts").over(by_day))
+    found = spells.groupBy("author", "_spell").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("days"), F.sum("n").alias("n")
+    )
+    return found.drop("_spell")

@@ -28,6 +28,9 @@ MIN_WORDS = 20
 
 HASH_FEATURES = 1 << 18
 
+# Clustering keeps whole centres in every task, so it hashes words to fewer features.
+TOPIC_FEATURES = 1 << 12
+
 
 def _word_docs(spark: SparkSession, base: str, *cols: str) -> DataFrame:
     docs = documents(spark, base, "body", *cols)
@@ -70,7 +73,7 @@ def language_identification(spark: SparkSession, base: str) -> DataFrame:
 
 def with_topics(docs: DataFrame, k: int, seed: int = 7) -> DataFrame:
     """Add ``topic``, the k-means cluster of each document's L2-normalised tf-idf over all its ``words``."""
-    tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=HASH_FEATURES)
+    tf = HashingTF(inputCol="words", outputCol="tf", numFeatures=TOPIC_FEATURES)
     idf = IDF(inputCol="tf", outputCol="tfidf")
     norm = Normalizer(inputCol="tfidf", outputCol="features", p=2.0)
     km = KMeans(featuresCol="features", predictionCol="topic", k=k, seed=seed, maxIter=30)

@@ -1,0 +1,6 @@
+-- Spells in which an author's documents are at most three days apart.
+WITH d AS (SELECT DISTINCT ON (article_id, fetched_at) author, CASE WHEN regexp_full_match(published, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(published AS DATE) END AS day FROM articles),
+c AS (SELECT author, day, count(*) AS n FROM d WHERE author IS NOT NULL AND day IS NOT NULL GROUP BY author, day),
+s AS (SELECT *, coalesce(day - lag(day) OVER (PARTITION BY author ORDER BY day) > 3, true)::INT AS starts FROM c),
+g AS (SELECT *, sum(starts) OVER (PARTITION BY author ORDER BY day) AS spell FROM s)
+SELECT author, min(day) AS first_day, max(day) AS last_day, count(*)::BIGINT AS days, sum(n)::BIGINT AS n FROM g GROUP BY author, spell

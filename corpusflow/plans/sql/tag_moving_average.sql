@@ -1,0 +1,6 @@
+-- Occurrences of each real tag per day, and their average over the 90 days that end with it.
+WITH t AS (SELECT CASE WHEN regexp_full_match(published, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(published AS DATE) END AS day,
+                  regexp_replace(coalesce(keywords, 'null') || ',' || coalesce(categories, 'null'), ' *,[ ,]*$', '') AS s FROM articles),
+x AS (SELECT day, unnest(CASE WHEN s = '' THEN []::VARCHAR[] ELSE string_split_regex(s, ' *, *') END) AS tag FROM t WHERE day IS NOT NULL),
+c AS (SELECT tag, day, count(*)::BIGINT AS n FROM x WHERE tag <> '' AND tag <> 'null' GROUP BY tag, day)
+SELECT a.tag, a.day, a.n, (SELECT sum(b.n) FROM c b WHERE b.tag = a.tag AND b.day BETWEEN a.day - 89 AND a.day) / 90.0::DOUBLE AS average FROM c a

@@ -212,3 +212,15 @@ def test_tag_pagerank(spark, small):
     assert math.isclose(sum(got.values()), 1.0, rel_tol=1e-9)
     for t in nodes:
         assert math.isclose(got[t], rank[idx[t]], rel_tol=1e-7, abs_tol=1e-12)
+
+
+def test_monthly_counts_are_stored_with_the_articles_left_out(spark, scratch):
+    dates = ["2020-05-01", None, "unknown", "2020-"]
+    rows = [(f"a{i}", "2024-01-01", d, "x,y", None) for i, d in enumerate(dates)]
+    articles = spark.createDataFrame(rows, "article_id string, fetched_at string, published string, keywords string, categories string")
+    articles.write.parquet(f"{scratch}/articles.parquet")
+    tags.write_tag_counts_by_month(spark, scratch, f"{scratch}/out")
+    counts = spark.read.parquet(f"{scratch}/out/table").collect()
+    assert {(r.year_month, r.tag, r.n) for r in counts} == {("2020-05", t, 1) for t in ("x", "y", "null")}
+    left_out = spark.read.parquet(f"{scratch}/out/quarantine").collect()
+    assert {(r.article_id, r.reason) for r in left_out} == {("a1", "null_date"), ("a2", "no_dash"), ("a3", "empty_after_dash")}
