@@ -56,9 +56,24 @@ def is_calendar_month(ym: Column) -> Column:
     return ym.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$")
 
 
-def calendar_day(published: Column) -> Column:
-    """The date of a ``dddd-dd-dd`` text that stands in the calendar, else null."""
-    return F.when(published.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), published).try_cast("date")
+# A four-digit year, a month from 1 to 12 and whatever follows a second dash.
+CLEAN_DATE = r"(?s)^([0-9]{4})-(0?[1-9]|1[0-2])(?:-(.*))?\z"
+
+
+def calendar_month(published: Column) -> Column:
+    """The month of a date text as ``yyyy-MM``, or null without a four-digit year and a month from 1 to 12.
+
+    The month may have one digit, and anything may follow a second ``-``.
+    """
+    found = published.rlike(CLEAN_DATE)
+    month = F.lpad(F.regexp_extract(published, CLEAN_DATE, 2), 2, "0")
+    return F.when(found, F.concat(F.regexp_extract(published, CLEAN_DATE, 1), F.lit("-"), month))
+
+
+def publication_day(published: Column) -> Column:
+    """The date whose one- or two-digit day follows the month of ``calendar_month``, if it is in the calendar."""
+    day = F.regexp_extract(F.regexp_extract(published, CLEAN_DATE, 3), r"^([0-9]{1,2})(?![0-9])", 1)
+    return F.when(day != "", F.concat(calendar_month(published), F.lit("-"), F.lpad(day, 2, "0"))).try_cast("date")
 
 
 def month_index(ym: Column) -> Column:

@@ -48,6 +48,11 @@ def trim_controls(col: Column) -> Column:
     return F.btrim(col, F.lit(CONTROL_AND_SPACE))
 
 
+def none_if_empty(col: Column) -> Column:
+    """The text, or null for the empty text."""
+    return F.when(col != "", col)
+
+
 def language_label(col: Column) -> Column:
     """The language label as compared: trimmed of control characters and lower-cased."""
     return F.lower(trim_controls(col))

@@ -11,8 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.operators.graph import bfs_distances, connected_components, pagerank, with_component_size
+from corpusflow.operators.ridge import member_effects
 from corpusflow.plans.films import FILM_KEY, theatrical
+from corpusflow.plans.ingest import casts_with_ratings
 from corpusflow.plans.tags import clean_sets, tag_cooccurrence_clean
+from corpusflow.session import materialize
 
 # The actor distances are measured from by default.
 DEFAULT_SOURCE_ACTOR = "Valdren, Osk"
@@ -69,3 +72,17 @@ def costar_distances(spark: SparkSession, base: str, source: str = DEFAULT_SOURC
     """Fewest shared-film links from ``source`` to every reachable actor."""
     d = bfs_distances(actor_memberships(spark, base), source)
     return d.select(F.col("member").alias("actor"), "distance")
+
+
+def actor_score_effects(spark: SparkSession, base: str, penalty: float = 5.0) -> DataFrame:
+    """``actor, films, solo_score``: the score expected of a theatrical film with this actor alone.
+
+    A film's score is taken as the mean score plus the effects of its actors, so a good
+    co-star's share isn't credited to the others. ``penalty`` draws the effects of actors with few films to 0.
+    """
+    rated = casts_with_ratings(spark, base)
+    scores = materialize(rated.select(film_id(*[F.col(k) for k in FILM_KEY]).alias("group"), "score"))
+    mean = scores.select(F.avg("score")).first()[0] or 0.0
+    seats = actor_memberships(spark, base).join(scores.select("group"), "group")
+    effects = member_effects(seats, scores.select("group", (F.col("score") - mean).alias("value")), penalty)
+    return effects.select(F.col("member").alias("actor"), F.col("groups").alias("films"), (mean + F.col("effect")).alias("solo_score"))

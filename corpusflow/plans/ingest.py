@@ -12,6 +12,9 @@ from corpusflow.sources import dumps, feed
 from corpusflow.functions.credits import CREDIT_FIELDS, with_parsed_credit
 from corpusflow.sources.sinks import placeholder, write_lines, write_quarantine
 
+# The last season and number of an episode text such as ``Pilot Night (#3.12)``.
+EPISODE_NUMBER = r"(?s)^.*\(#([0-9]+)\.([0-9]+)\)"
+
 
 def ingest_article_feed(spark: SparkSession, base: str) -> DataFrame:
     """Typed article rows of the valid feed lines; lines sent twice give two rows."""
@@ -236,6 +239,25 @@ def film_catalogue(spark: SparkSession, base: str) -> DataFrame:
     return films.select(*key, "actors", "_r.votes", "_r.score")
 
 
+def episode_guide(spark: SparkSession, base: str) -> DataFrame:
+    """Every episode in the filmography dump with its season, number and cast.
+
+    Season and number come from the last ``(#season.number)`` of the episode text; both are null
+    without one. ``members`` are sorted by billing, missing ones last, then by actor and role.
+    """
+    parsed = with_parsed_credit(filmography_blocks(spark, base), "credit").where(F.col("parsed") & F.col("episode").isNotNull())
+    key = [*FILM_KEY, "kind", "episode"]
+    once = parsed.select(*key, "billing", "actor", "role").distinct()
+    placed = F.struct(F.col("billing").isNull().alias("unbilled"), "billing", "actor", "role")
+    guide = once.groupBy(*key).agg(F.array_sort(F.collect_list(placed)).alias("_cast"))
+    season, number = (F.regexp_extract("episode", EPISODE_NUMBER, i).try_cast("int") for i in (1, 2))
+    both = season.isNotNull() & number.isNotNull()
+    members = F.transform("_cast", lambda m: F.struct(m["billing"].alias("billing"), m["actor"].alias("actor"), m["role"].alias("role")))
+    return guide.select(
+        *key, F.when(both, season).alias("season"), F.when(both, number).alias("number"), members.alias("members")
+    )
+
+
 def write_film_catalogue(spark: SparkSession, base: str, out: str) -> None:
     """Write the film catalogue as Parquet into the new folder ``out``."""
     film_catalogue(spark, base).write.mode("errorifexists").parquet(out)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from corpusflow.functions.tags import (
     MISSING_TAG,
-    calendar_day,
     clean_tag_set,
     is_calendar_month,
     month_index,
@@ -83,19 +82,6 @@ def write_tag_counts_by_month(spark: SparkSession, base: str, out: str) -> None:
     write_with_quarantine(tag_counts_by_month(spark, base), month_quarantine(spark, base), out)
 
 
-def tag_moving_average(spark: SparkSession, base: str, days: int = 90) -> DataFrame:
-    """``tag, day, n, average``: a real tag's occurrences on a day, and per day over the ``days`` that end with it.
-
-    Days without the tag count as zero, those before its first one too; they get no row of their
-    own. Articles without a calendar date are left out. Occurrences are summed per day first, so
-    the window sees one row per tag and day, however common the tag.
-    """
-    t = tagged_articles(spark, base, "published").select(calendar_day(F.col("published")).alias("day"), F.explode("tags").alias("tag"))
-    real = t.where(F.col("day").isNotNull() & (F.col("tag") != "") & (F.col("tag") != MISSING_TAG))
-    recent = Window.partitionBy("tag").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
-    return count_by(real, ["tag", "day"]).select("tag", "day", "n", (F.sum("n").over(recent) / days).alias("average"))
-
-
 def pair_rows(df: DataFrame, skip: int) -> DataFrame:
     """Unordered pairs of list positions ``skip <= i < j``, leaving out ``null`` tags.
 

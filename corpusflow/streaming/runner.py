@@ -14,12 +14,13 @@ from collections.abc import Callable
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 BatchWriter = Callable[[DataFrame, int], None]
 
 
 def read_stream(
-    spark: SparkSession, base: str, name: str, schema: str, max_files_per_trigger: int | None = None
+    spark: SparkSession, base: str, name: str, schema: str | StructType, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """A table read as a stream of Parquet files: a folder of parts, or a single ``<name>.parquet`` file."""
     reader = spark.readStream.schema(schema)
