@@ -32,18 +32,18 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     checkpointed tables, so Spark can split the rows of a node that has a large share of
     the edges or labels.
     """
-    e = materialize(undirected(edges))
-    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")))
+    e = materialize(undirected(edges), compact=True)
+    labels = materialize(nodes.select("node").distinct().withColumn("label", F.col("node")), compact=True)
     while True:
         msgs = e.join(labels, e["src"] == labels["node"]).select(e["dst"].alias("node"), labels["label"])
         own = labels.withColumn("_old", F.col("label"))
         seen = own.unionByName(msgs.withColumn("_old", F.lit(None).cast(own.schema["_old"].dataType)))
-        best = materialize(seen.groupBy("node").agg(F.min("label").alias("label"), F.max("_old").alias("_old")))
+        best = materialize(seen.groupBy("node").agg(F.min("label").alias("label"), F.max("_old").alias("_old")), compact=True)
         hop = best.select(F.col("node").alias("_via"), F.col("label").alias("_hop"))
         jumped = best.join(hop, best["label"] == hop["_via"], "left").select(
             "node", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old"
         )
-        new = materialize(jumped)
+        new = materialize(jumped, compact=True)
         labels = new.select("node", "label")
         if new.where(F.col("label") != F.col("_old")).isEmpty():
             return labels.withColumnRenamed("label", "component")
@@ -54,7 +54,7 @@ def with_component_size(components: DataFrame) -> DataFrame:
 
     The sizes are checkpointed first, so that Spark can split a giant component in the join.
     """
-    sizes = materialize(components.groupBy("component").agg(F.count(F.lit(1)).alias("size")))
+    sizes = materialize(components.groupBy("component").agg(F.count(F.lit(1)).alias("size")), compact=True)
     return components.join(sizes, "component")
 
 

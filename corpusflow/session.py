@@ -64,14 +64,21 @@ def work_dir(spark: SparkSession, label: str) -> str:
     return f"{root.rstrip('/')}/corpusflow-{label}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+# Rows in a partition of a compacted table. It is meant for rows of ids, keys and numbers, of about 100 bytes at most.
+COMPACT_ROWS = 100_000
+
+
+def materialize(df: DataFrame, compact: bool = False) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
 
-    The rows are cached while the checkpoint is written, so they are computed once.
+    The rows are cached while the checkpoint is written, so they are computed once. With
+    ``compact`` a small table of short rows is stored in few partitions, so that steps which follow
+    don't start a task and write files for each of many nearly empty ones. Row order is then not kept.
     """
     checkpoint_root(df.sparkSession)
     cached = df.persist()
     try:
-        return cached.checkpoint(eager=True)
+        rows = cached.coalesce(1 + cached.count() // COMPACT_ROWS) if compact else cached
+        return rows.checkpoint(eager=True)
     finally:
         cached.unpersist()
