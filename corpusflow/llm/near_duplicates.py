@@ -150,10 +150,10 @@ def window_similarity(left: pd.Series, right: pd.Series) -> pd.Series:
 
 def shared_buckets(bands: DataFrame) -> DataFrame:
     """``band, doc_id, pull`` of the buckets with two texts or more; ``pull`` is the size of all the text's buckets."""
-    sizes = materialize(bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1))
-    shared = materialize(bands.join(sizes, "band"))
-    pull = materialize(shared.groupBy("doc_id").agg(F.sum("n").alias("pull")))
-    return materialize(shared.select("band", "doc_id").join(pull, "doc_id"))
+    sizes = materialize(bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1), compact=True)
+    shared = materialize(bands.join(sizes, "band"), compact=True)
+    pull = materialize(shared.groupBy("doc_id").agg(F.sum("n").alias("pull")), compact=True)
+    return materialize(shared.select("band", "doc_id").join(pull, "doc_id"), compact=True)
 
 
 def confirmed_links(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -161,16 +161,16 @@ def confirmed_links(pairs: DataFrame, sets: DataFrame, similarity: float) -> Dat
     left = sets.select(F.col("doc_id").alias("src"), F.col("windows").alias("_left"))
     right = sets.select(F.col("doc_id").alias("dst"), F.col("windows").alias("_right"))
     both = pairs.join(left, "src").join(right, "dst")
-    return materialize(both.where(window_similarity("_left", "_right") >= similarity).select("src", "dst"))
+    return materialize(both.where(window_similarity("_left", "_right") >= similarity).select("src", "dst"), compact=True)
 
 
 def open_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The members of buckets with two classes or more, with their class and the bucket's largest one."""
-    placed = materialize(members.join(classes, F.col("doc_id") == F.col("node")).drop("node"))
+    placed = materialize(members.join(classes, F.col("doc_id") == F.col("node")).drop("node"), compact=True)
     parts = placed.groupBy("band", "component").agg(F.count(F.lit(1)).alias("n"), F.max("pull").alias("pull"))
     largest = F.max_by("component", F.struct("n", -F.col("pull"), "component")).alias("largest")
     split = parts.groupBy("band").agg(largest, F.count(F.lit(1)).alias("parts")).where(F.col("parts") > 1)
-    return materialize(placed.join(materialize(split.drop("parts")), "band"))
+    return materialize(placed.join(materialize(split.drop("parts"), compact=True), "band"), compact=True)
 
 
 def meet_centres(
@@ -187,7 +187,7 @@ def meet_centres(
     outside = placed.where(F.col("component") != F.col("largest"))
     centres = top_k_per_group(outside, ["band"], [F.desc("pull"), F.asc("doc_id")], centres_per_bucket)
     listed = F.collect_list(F.struct("doc_id", "component", "offers", "apart")).alias("centres")
-    met = placed.join(materialize(centres.groupBy("band").agg(listed)), "band")
+    met = placed.join(materialize(centres.groupBy("band").agg(listed), compact=True), "band")
 
     def may_link(c: Column) -> Column:
         shared = (F.col("offers") & c["apart"]) | (c["offers"] & F.col("apart"))
@@ -260,9 +260,9 @@ def deviation_buckets(placed: DataFrame, sets: DataFrame, similarity: float) ->
     rest = compared.select("doc_id", "pull", "apart", "rest").mapInPandas(
         look_up, "doc_id long, pull long, apart boolean, rest array<long>")
     rest = rest.select(F.explode("rest").alias("band"), "doc_id", "pull", F.lit(False).alias("offers"), "apart")
-    rows = materialize(offered.unionByName(rest))
+    rows = materialize(offered.unionByName(rest), compact=True)
     sizes = rows.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.max("offers").alias("any"), F.max("apart").alias("one"))
-    return rows.join(materialize(sizes.where((F.col("n") > 1) & F.col("any") & F.col("one")).select("band")), "band")
+    return rows.join(materialize(sizes.where((F.col("n") > 1) & F.col("any") & F.col("one")).select("band"), compact=True), "band")
 
 
 def linked_classes(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -272,7 +272,7 @@ def linked_classes(members: DataFrame, sets: DataFrame, similarity: float) -> Da
     that stay open are dealt out anew by how they deviate from a centre, which separates texts
     that have only the centre in common. Further rounds take more centres at a time, until no pair is open.
     """
-    classes = materialize(members.select(F.col("doc_id").alias("node")).distinct().withColumn("component", F.col("node")))
+    classes = materialize(members.select(F.col("doc_id").alias("node")).distinct().withColumn("component", F.col("node")), compact=True)
     members = members.withColumn("offers", F.lit(True)).withColumn("apart", F.lit(True))
     placed, classes = meet_centres(open_buckets(members, classes), classes, sets, similarity, CENTRES)
     placed = open_buckets(deviation_buckets(placed, sets, similarity), classes)
@@ -299,7 +299,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: float = SIMILARITY) -> D
     sets = materialize(window_sets(docs, members.select("doc_id").distinct()))
     classes = linked_classes(members, sets, similarity)
     named = texts.select("words", F.col("doc_id").alias("node")).join(classes, "node", "left")
-    named = materialize(named.select("words", F.coalesce("component", "node").alias("class_id")))
+    named = materialize(named.select("words", F.coalesce("component", "node").alias("class_id")), compact=True)
     found = sketched.select("doc_id", "words").join(named, "words").select("doc_id", "class_id")
     wordless = docs.select("doc_id").join(sketched.select("doc_id"), "doc_id", "left_anti")
     alone = wordless.select("doc_id", F.col("doc_id").alias("class_id"))
