@@ -245,11 +245,15 @@ def episode_guide(spark: SparkSession, base: str) -> DataFrame:
     Season and number come from the last ``(#season.number)`` of the episode text; both are null
     without one. ``members`` are sorted by billing, missing ones last, then by actor and role.
     """
-    parsed = with_parsed_credit(filmography_blocks(spark, base), "credit").where(F.col("parsed") & F.col("episode").isNotNull())
+    braced = filmography_blocks(spark, base).where(F.contains("credit", F.lit("{")))  # only those can name an episode
+    parsed = with_parsed_credit(braced, "credit").where("parsed")
     key = [*FILM_KEY, "kind", "episode"]
     once = parsed.select(*key, "billing", "actor", "role").distinct()
     placed = F.struct(F.col("billing").isNull().alias("unbilled"), "billing", "actor", "role")
-    guide = once.groupBy(*key).agg(F.array_sort(F.collect_list(placed)).alias("_cast"))
+    # Told from the aggregate, as a filter on the field itself would repeat the whole parser in the scan.
+    guide = once.groupBy(*key).agg(
+        F.array_sort(F.collect_list(placed)).alias("_cast"), F.max(F.col("episode").isNotNull()).alias("_named")
+    ).where("_named")
     season, number = (F.regexp_extract("episode", EPISODE_NUMBER, i).try_cast("int") for i in (1, 2))
     both = season.isNotNull() & number.isNotNull()
     members = F.transform("_cast", lambda m: F.struct(m["billing"].alias("billing"), m["actor"].alias("actor"), m["role"].alias("role")))
