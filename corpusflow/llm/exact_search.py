@@ -198,6 +198,8 @@ class Index:
 
         ``asked`` has ``region, shard, node, vector`` and ``floor``, the lowest score of use.
         Queries to one shard are searched in blocks; copies of a shard let its blocks run apart.
+        Blocks and shards always meet in a shuffle. Size estimates overlook that a query may go to
+        many shards, so Spark would send all blocks through the driver to every task.
         """
         blocks = ceil(queries / QUERY_BLOCK)
         copies = ceil(blocks / BLOCKS_PER_COPY)
@@ -214,7 +216,7 @@ class Index:
                     query, found, score = ShardSearch(row, width, radius, keep).search(vectors.astype(np.float64), floor)
                     yield pd.DataFrame({"node": node[query], "vec_id": found, "score": score})
 
-        joined = packed.join(trees, ["region", "shard", "copy"]).drop("block", "copy", "near", "far")
+        joined = packed.hint("merge").join(trees, ["region", "shard", "copy"]).drop("block", "copy", "near", "far")
         return joined.mapInPandas(run, "node long, vec_id long, score long")
 
     def regions_left(self, vector: Column, floor: Column) -> Column:

@@ -63,6 +63,14 @@ def test_repeated_rows_count_once_and_an_empty_table_has_no_matches(spark):
     assert es.highest_products(rows.limit(0), F.lit(True), 3).count() == 0
 
 
+def test_queries_of_many_shards_are_not_sent_through_the_driver(spark):
+    rows = spark.createDataFrame([(i, [i, 1], [i]) for i in range(20)], "node long, vector array<int>, ids array<long>")
+    asked = rows.select("node", "vector", F.lit(0).alias("region"), F.lit(0).alias("shard"), F.lit(es.LOWEST).alias("floor"))
+    found = es.Index(rows, 2, 3).search(asked, 20)
+    assert found.count() == 60
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_bounds_spare_most_of_a_clustered_shard(monkeypatch):
     """Pages of other clusters aren't scored once the query's own cluster has filled its list."""
     rng = np.random.default_rng(5)
