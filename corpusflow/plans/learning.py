@@ -91,13 +91,15 @@ def neighbour_vectors(docs: DataFrame, size: int = 32, window: int = 5) -> DataF
     Each word up to ``window`` places away is hashed to one of ``size`` buckets. A number says
     by how much, in standard deviations, a word's neighbours fall into a bucket more often than
     those of all words do, scaled so that rare and frequent words compare. Words without
-    neighbours get zeros. Only counts are shuffled, summed within each task first.
+    neighbours get zeros. Each word is followed by its own neighbours only, never by the whole
+    text, so memory grows with a text's length and not with its square. Only counts are
+    shuffled, summed within each task first.
     """
-    near = [F.slice("words", F.greatest(F.lit(1), F.col("i") + 1 - window), F.least(F.lit(window), F.col("i")))]
-    near += [F.slice("words", F.col("i") + 2, window)]
-    placed = docs.select("words", F.posexplode("words").alias("i", "word"))
-    bucket = F.transform(F.concat(*near), lambda w: F.pmod(F.xxhash64(w), F.lit(size)).cast("int"))
-    counts = materialize(placed.select("word", F.explode_outer(bucket).alias("b")).groupBy("word", "b").count())
+    bucket = F.transform("words", lambda w: F.pmod(F.xxhash64(w), F.lit(size)).cast("int"))
+    steps = [step for step in range(-window, window + 1) if step]
+    around = F.transform("words", lambda w, i: F.struct(w.alias("word"), F.array(*[F.get("buckets", i + step) for step in steps]).alias("near")))
+    placed = docs.select("words", bucket.alias("buckets")).select(F.explode(around).alias("at"))
+    counts = materialize(placed.select("at.word", F.explode("at.near").alias("b")).groupBy("word", "b").count())
     totals = {r["b"]: r["n"] for r in counts.where("b IS NOT NULL").groupBy("b").agg(F.sum("count").alias("n")).collect()}
     everything = float(sum(totals.values()) or 1)
     sums = [F.coalesce(F.sum(F.when(F.col("b") == b, F.col("count"))), F.lit(0)).alias(f"_{b}") for b in range(size)]

@@ -96,3 +96,11 @@ def test_word_embeddings_cover_every_word(spark, small):
     rows = got.collect()
     assert {r.word for r in rows} == {w.lower() for b in bodies if b for w in regex.findall(r"\p{L}+", b)}
     assert all(len(r.vector) == 16 and all(math.isfinite(x) for x in r.vector) for r in rows)
+
+
+def test_word_embeddings_of_a_long_text(spark):
+    """Memory must not grow with the square of a text's length."""
+    rows = [(["sun", "rain"] * 20_000,), (["alone"],)]
+    got = {r.word: r.vector for r in learning.neighbour_vectors(spark.createDataFrame(rows, "words array<string>"), size=8).collect()}
+    assert set(got) == {"sun", "rain", "alone"}
+    assert got["alone"] == [0.0] * 8 and sum(x > 0 for x in got["sun"]) == sum(x > 0 for x in got["rain"]) == 1
