@@ -8,7 +8,7 @@ raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusflow.functions.tags import year_month
@@ -19,6 +19,7 @@ from corpusflow.functions.text import (
     in_language,
     language_label,
     letter_runs,
+    lower_words,
     normalize_text,
     word_count,
 )
@@ -110,11 +111,29 @@ def word_document_frequency(spark: SparkSession, base: str) -> DataFrame:
     return count_by(pairs, ["word"], name="df")
 
 
+def word_places(docs: DataFrame, *keep: str) -> DataFrame:
+    """``word``, the ``keep`` columns and ``positions``: where each different word stands in the ``words`` list of a row.
+
+    A row's words are sorted within the row, so that equal ones are neighbours and are cut out as
+    one list. Nothing is grouped across rows, so single words are never shuffled or spilled.
+    """
+    placed = F.sort_array(F.transform("words", lambda w, i: F.struct(w.alias("word"), (i + 1).alias("place"))))
+    new = F.transform("placed", lambda p, i: F.when((i == 0) | (p["word"] != F.get("placed", i - 1)["word"]), i))
+    end = F.size("placed")
+
+    def entry(start: Column, k: Column) -> Column:
+        members = F.sequence(start, F.coalesce(F.get("starts", k + 1), end) - 1)
+        places = F.transform(members, lambda i: F.get("placed", i)["place"])
+        return F.struct(F.get("placed", start)["word"].alias("word"), places.alias("positions"))
+
+    starts = docs.select(*keep, placed.alias("placed")).select(*keep, "placed", F.array_compact(new).alias("starts"))
+    return starts.select(*keep, F.explode(F.transform("starts", entry)).alias("at")).select("at.word", *keep, "at.positions")
+
+
 def article_word_index(spark: SparkSession, base: str) -> DataFrame:
     """The documents that hold each lower-cased word, with the word's places there, counted from 1."""
-    runs = documents(spark, base, "body").select("article_id", "fetched_at", F.posexplode(letter_runs(F.col("body"))).alias("i", "run"))
-    places = runs.select(F.lower("run").alias("word"), "article_id", "fetched_at", (F.col("i") + 1).alias("place"))
-    return places.groupBy("word", "article_id", "fetched_at").agg(F.array_sort(F.collect_list("place")).alias("positions"))
+    docs = documents(spark, base, "body").select("article_id", "fetched_at", lower_words(F.col("body")).alias("words"))
+    return word_places(docs, "article_id", "fetched_at")
 
 
 def write_article_word_index(spark: SparkSession, base: str, out: str) -> None:

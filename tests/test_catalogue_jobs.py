@@ -85,6 +85,15 @@ def test_word_index_numbers_every_word_once(spark, base):
     assert sum(map(len, places.values())) == sum(r.words for r in lengths)
 
 
+def test_places_of_words_are_found_within_each_text(spark):
+    """Single words are not shuffled or grouped, so they can't spill."""
+    rows = [(1, ["b", "a", "b"]), (1, ["b"]), (2, []), (3, None)]
+    found = articles.word_places(spark.createDataFrame(rows, "id int, words array<string>"), "id")
+    assert sorted(map(tuple, found.collect())) == [("a", 1, [2]), ("b", 1, [1]), ("b", 1, [1, 3])]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Aggregate" not in plan
+
+
 def test_phrases_of_english_articles(spark, base):
     n, first, second = Counter(), Counter(), Counter()
     for r in articles.article_tokens(spark, base).collect():
