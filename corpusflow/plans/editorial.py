@@ -7,6 +7,10 @@ shuffled only where a report reads them.
 
 from __future__ import annotations
 
+from math import ceil
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,6 +25,10 @@ from corpusflow.sources.sinks import write_with_quarantine
 #: An HLL sketch of 2^16 counters errs by about 0.4 %, and a month's sketch takes 64 KB at most.
 SKETCH_BITS = 16
 
+#: Bursts and articles of a month that are compared in one group, about. Busier months are cut into several groups.
+MONTH_BURSTS = 2_000
+MONTH_ARTICLES = 20_000
+
 
 def newest_articles(spark: SparkSession, base: str) -> DataFrame:
     """The newest row of each article with ``year_month`` (null if it has no usable month) and a tidy ``language``."""
@@ -128,32 +136,64 @@ def author_bursts(spark: SparkSession, base: str, gap: int = 7) -> DataFrame:
     return found.select("author", "first_day", "last_day", "articles", "active_days")
 
 
+def count_rivals(wanted: pd.DataFrame, offered: pd.DataFrame) -> pd.DataFrame:
+    """``burst, rival, n``: how many ``offered`` articles of each other author lie in a burst's days and share a tag with it."""
+    found = [(np.zeros(0, np.int64),) * 3]
+    if len(wanted) and len(offered):
+        offered = offered.sort_values("day")
+        days, authors = offered["day"].to_numpy(), offered["writer"].to_numpy()
+        author, numbers = pd.factorize(authors)
+        tag, names = pd.factorize(np.concatenate(offered["tags"].to_list()))
+        known, starts = pd.Index(names), np.append(0, np.cumsum(offered["tags"].map(len)))
+        for burst in wanted.itertuples():
+            first, end = np.searchsorted(days, [burst.from_day, burst.to_day + 1])
+            if first == end:
+                continue
+            shared = np.zeros(len(names) + 1, bool)
+            shared[known.get_indexer(burst.tags)] = True
+            shared[-1] = False  # where unknown tags went
+            meets = np.logical_or.reduceat(shared[tag[starts[first] : starts[end]]], starts[first:end] - starts[first])
+            n = np.bincount(author[first:end][meets & (authors[first:end] != burst.writer)])
+            rivals = np.flatnonzero(n)
+            found.append((np.full(len(rivals), burst.burst), numbers[rivals], n[rivals]))
+    return pd.DataFrame(dict(zip(["burst", "rival", "n"], map(np.concatenate, zip(*found, strict=True)), strict=True)))
+
+
 def burst_rivals(spark: SparkSession, base: str, gap: int = 7) -> DataFrame:
     """For each burst, the articles by others in that time that share a tag with it, and their authors.
 
-    Bursts and articles meet on tag and calendar month, so a burst is compared only with articles
-    of its tags and months, and common tags are spread over their months.
+    Bursts and articles meet by calendar month, in groups of bounded size. A group passes on one
+    count per burst and rival, so the pairs of bursts and articles are never shuffled or stored.
     """
     dated = materialize(dated_bylines(spark, base).select("article_id", "author", "published_on", "tags"))
     days = materialize(burst_days(dated, gap))
-    found = materialize(bursts(days))
-    burst = ["author", "first_day", "last_day"]
-    placed = dated.join(days.drop("n"), ["author", "published_on"]).join(found, ["author", "first_day"])
-    topics = placed.select(*burst, F.explode("tags").alias("tag")).distinct()
+    found = materialize(bursts(days).withColumn("burst", F.monotonically_increasing_id()))
+    writers = materialize(days.select("author").distinct().withColumn("writer", F.monotonically_increasing_id()))
+    placed = dated.join(days.drop("n"), ["author", "published_on"]).join(found.select("author", "first_day", "burst"), ["author", "first_day"])
+    topics = placed.select("burst", F.explode("tags").alias("tag")).groupBy("burst").agg(F.collect_set("tag").alias("tags"))
     months = F.sequence(F.trunc("first_day", "month"), F.trunc("last_day", "month"), F.expr("interval 1 month"))
-    wanted = materialize(topics.select(*burst, "tag", F.explode(months).alias("month")))
-    offered = materialize(dated.select(
-        "article_id", F.col("author").alias("rival"), "published_on", F.explode("tags").alias("tag"),
-        F.trunc("published_on", "month").alias("month"),
+    wanted = materialize(found.join(writers, "author").join(topics, "burst").select(
+        "burst", "writer", F.unix_date("first_day").alias("from_day"), F.unix_date("last_day").alias("to_day"), "tags",
+        F.explode(months).alias("month"),
     ))
-    met = wanted.join(offered, ["tag", "month"]).where(
-        (F.col("author") != F.col("rival")) & F.col("published_on").between(F.col("first_day"), F.col("last_day"))
-    )
-    once = met.select(*burst, "rival", "article_id").distinct()
-    counts = count_by(once, [*burst, "rival"]).groupBy(*burst).agg(
+    offered = materialize(dated.where(F.size("tags") > 0).join(writers, "author").select(
+        "article_id", "writer", F.unix_date("published_on").alias("day"), "tags", F.trunc("published_on", "month").alias("month")
+    ))
+
+    def parts(rows: DataFrame, most: int) -> int:
+        return ceil((rows.groupBy("month").count().agg(F.max("count")).first()[0] or 1) / most)
+
+    across, down = parts(wanted, MONTH_BURSTS), parts(offered, MONTH_ARTICLES)
+    every = [F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (across, down)]
+    wanted = wanted.select("*", F.pmod(F.xxhash64("burst"), F.lit(across)).cast("int").alias("across"), every[1].alias("down"))
+    offered = offered.select("*", every[0].alias("across"), F.pmod(F.xxhash64("article_id"), F.lit(down)).cast("int").alias("down"))
+    group = ["month", "across", "down"]
+    met = wanted.groupBy(*group).cogroup(offered.groupBy(*group)).applyInPandas(count_rivals, "burst long, rival long, n long")
+    counts = count_by(met, ["burst", "rival"], weight="n").groupBy("burst").agg(
         F.sum("n").alias("rival_articles"), F.count(F.lit(1)).alias("rival_authors")
     )
-    return found.select(*burst).join(counts, burst, "left").na.fill(0, ["rival_articles", "rival_authors"])
+    told = found.select("burst", "author", "first_day", "last_day").join(counts, "burst", "left").drop("burst")
+    return told.na.fill(0, ["rival_articles", "rival_authors"])
 
 
 # ---- tags over time and in texts ----

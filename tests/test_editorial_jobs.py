@@ -120,6 +120,16 @@ def test_author_bursts_and_their_rivals(spark, base):
     assert "NestedLoop" not in found._jdf.queryExecution().toString() and "Cartesian" not in found._jdf.queryExecution().toString()
 
 
+def test_pairs_of_bursts_and_articles_are_not_shuffled(spark, base, monkeypatch):
+    """Months cut into many groups give the same counts, and only counts per rival leave a group."""
+    whole = editorial.burst_rivals(spark, base)
+    assert "article_id" not in whole._jdf.queryExecution().executedPlan().toString().split("FlatMapCoGroupsInPandas")[0]
+    want = sorted(map(tuple, whole.collect()))
+    monkeypatch.setattr(editorial, "MONTH_BURSTS", 3)
+    monkeypatch.setattr(editorial, "MONTH_ARTICLES", 4)
+    assert sorted(map(tuple, editorial.burst_rivals(spark, base).collect())) == want
+
+
 def test_article_counts_at_all_levels(spark, base):
     want = Counter()
     for r in newest(base):
