@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from math import sqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusflow.session import materialize
@@ -16,21 +16,29 @@ def member_effects(seats: DataFrame, values: DataFrame, penalty: float, toleranc
     ``seats`` has distinct ``group, member`` rows and ``values`` one ``group, value`` row per group.
     The squared errors plus ``penalty`` (above 0) times the squared effects are smallest. Conjugate
     gradients need two joins with ``seats`` a step and end when no effect is off by more than
-    ``tolerance``; only sums over all members come to the driver.
+    ``tolerance``; only sums over all members come to the driver. Members are scaled by their number of
+    groups, so that members of very many groups don't cost more steps.
     """
-    seats = materialize(seats.select("group", "member"))
+    seats = materialize(seats.select("group", "member"), compact=True)
     start = seats.join(values, "group").groupBy("member").agg(F.count(F.lit(1)).alias("groups"), F.sum("value").alias("rest"))
-    state = materialize(start.select("member", "groups", F.lit(0.0).alias("effect"), "rest", F.col("rest").alias("way")))
-    error = state.select(F.sum(F.col("rest") ** 2)).first()[0] or 0.0
+    scaled = F.col("rest") / (F.col("groups") + penalty)
+    state = materialize(start.select("member", "groups", F.lit(0.0).alias("effect"), "rest", scaled.alias("way")), compact=True)
+
+    def errors(rows: DataFrame, rest: Column) -> tuple[float, float]:
+        sums = rows.select(F.sum(rest**2), F.sum(rest**2 / (F.col("groups") + penalty))).first()
+        return sums[0] or 0.0, sums[1] or 0.0
+
+    error, size = errors(state, F.col("rest"))
     while sqrt(error) / penalty > tolerance:
         sums = seats.join(state.select("member", "way"), "member").groupBy("group").agg(F.sum("way").alias("sum"))
         pull = seats.join(sums, "group").groupBy("member").agg(F.sum("sum").alias("pull"))
-        moved = materialize(state.join(pull, "member").withColumn("pull", F.col("pull") + penalty * F.col("way")))
-        step = error / moved.select(F.sum(F.col("way") * F.col("pull"))).first()[0]
+        moved = materialize(state.join(pull, "member").withColumn("pull", F.col("pull") + penalty * F.col("way")), compact=True)
+        step = size / moved.select(F.sum(F.col("way") * F.col("pull"))).first()[0]
         rest = F.col("rest") - step * F.col("pull")
-        before, error = error, moved.select(F.sum(rest**2)).first()[0]
+        before = size
+        error, size = errors(moved, rest)
         state = moved.select(
             "member", "groups", (F.col("effect") + step * F.col("way")).alias("effect"), rest.alias("rest"),
-            (rest + error / before * F.col("way")).alias("way"),
+            (rest / (F.col("groups") + penalty) + size / before * F.col("way")).alias("way"),
         )
     return state.select("member", "groups", "effect")

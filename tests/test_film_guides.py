@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from corpusflow.functions.credits import with_parsed_credit
+from corpusflow.operators import ridge
 from corpusflow.plans import films, graphs, ingest
 from tests.conftest import data_dir
 
@@ -44,3 +45,14 @@ def test_actor_score_effects(spark, base):
     assert set(got) == set(actors)
     for actor, i in actors.items():
         assert got[actor] == (seats[:, i].sum(), pytest.approx(scores.mean() + effects[i], abs=1e-8))
+
+
+def test_members_of_many_groups_cost_no_more_steps(spark, monkeypatch):
+    """Members who share no group are solved in one step, however many groups each has."""
+    stored = []
+    monkeypatch.setattr(ridge, "materialize", lambda *a, store=ridge.materialize, **b: stored.append(a) or store(*a, **b))
+    rows = [(f"{m}-{g}", m, float(m)) for m in range(1, 9) for g in range(m)]
+    seats = spark.createDataFrame(rows, "group string, member int, value double")
+    got = ridge.member_effects(seats.select("group", "member"), seats.select("group", "value"), 5.0).collect()
+    assert {r.member: (r.groups, r.effect) for r in got} == {m: (m, pytest.approx(m * m / (m + 5))) for m in range(1, 9)}
+    assert len(stored) <= 4  # seats, start and at most two steps
